@@ -24,6 +24,10 @@ def sha256_hex(col: Column) -> Column:
     return F.sha2(F.encode(col, "UTF-8"), 256)
 
 
+# Scheme, optional user info, then the host up to a port, path, query or fragment.
+_HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#@]*@)?([^/?#:]*)"
+
+
 def url_host(url: Column) -> Column:
     """Lower-case host of an absolute URL, NULL when there is none."""
-    return F.lower(F.try_parse_url(url, F.lit("HOST")))
+    return F.lower(F.nullif(F.regexp_extract(url, _HOST, 2), F.lit("")))

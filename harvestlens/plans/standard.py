@@ -14,7 +14,16 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from harvestlens.operators import alerts, summaries, trends
+from harvestlens.operators import (
+    alerts,
+    forecast_scoring,
+    monitoring,
+    reports,
+    serving,
+    summaries,
+    trends,
+)
+from harvestlens.operators import detail as detail_ops
 from harvestlens.sources.tables import read_table, scan_prices
 
 # The clock of a standard run (zoneless wall-clock time).
@@ -23,10 +32,18 @@ RUN_CLOCK = dt.datetime(2026, 3, 1, 9, 0, 0)
 
 def standard_sql(name: str) -> str:
     """DuckDB SQL stating the standard run of ``name``, with its parameters filled in."""
-    text = resources.files("harvestlens.plans").joinpath("sql", f"{name}.sql").read_text("utf-8")
+    text = _sql_body(name)
+    for part in ("daily_summary", "detect_alerts"):
+        text = text.replace("{" + part + "}", _sql_body(part))
     return text.replace("{now}", RUN_CLOCK.strftime("%Y-%m-%d %H:%M:%S"))
 
 
+def _sql_body(name: str) -> str:
+    text = resources.files("harvestlens.plans").joinpath("sql", f"{name}.sql").read_text("utf-8")
+    lines = [ln for ln in text.splitlines() if not ln.startswith("--")]
+    return "\n".join(lines)
+
+
 def _detail(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "price_detail")
 
@@ -54,3 +71,199 @@ def detect_alerts_run(spark: SparkSession, root: str) -> DataFrame:
 def moving_averages_run(spark: SparkSession, root: str) -> DataFrame:
     """Moving averages of every quote."""
     return trends.moving_averages(_detail(spark, root))
+
+
+# Parameters of the standard runs.  Trade dates of the tables span 2024-2025;
+# windows ending on the last day and reaching back over both years cover them.
+LAST_DAY = dt.date(2025, 12, 31)
+WHOLE_SPAN_DAYS = 731
+HOT_PRODUCT, HOT_REGION = "P_C01_001", "R00101"
+COMPARE_DAY = dt.date(2025, 6, 30)
+MOVERS_YEAR, MOVERS_MONTH = 2025, 12
+BATCH_CUTOFF = dt.datetime(2025, 11, 15, 0, 0, 0)
+
+
+def _forecasts(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "forecast_history")
+
+
+def alerts_with_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts over all dates with the newest stored forecast."""
+    return alerts.alerts_with_forecast(_detail(spark, root), _forecasts(spark, root), now=RUN_CLOCK)
+
+
+def price_deviation_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every quote with its normal range, deviation and forecast error."""
+    return alerts.price_deviation(_detail(spark, root), forecasts=_forecasts(spark, root))
+
+
+def alert_counts_run(spark: SparkSession, root: str) -> DataFrame:
+    """Alert counts over the whole two-year window."""
+    return alerts.alert_counts(_detail(spark, root), LAST_DAY, WHOLE_SPAN_DAYS, now=RUN_CLOCK)
+
+
+def monthly_summary_run(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly summary of every series and month."""
+    return summaries.monthly_summary(summaries.daily_summary(_detail(spark, root)))
+
+
+def monthly_change_run(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly first-to-last change of every series."""
+    return summaries.monthly_change(summaries.daily_summary(_detail(spark, root)))
+
+
+def price_changes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day changes of every series."""
+    return summaries.price_changes(summaries.daily_summary(_detail(spark, root)))
+
+
+def forecastable_series_run(spark: SparkSession, root: str) -> DataFrame:
+    """Series with at least 30 rows."""
+    return summaries.forecastable_series(_detail(spark, root))
+
+
+def trend_signals_run(spark: SparkSession, root: str) -> DataFrame:
+    """Trend labels of every quote."""
+    return trends.trend_signals(trends.moving_average_frames(_detail(spark, root)))
+
+
+def price_trend_run(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest series' daily summary over the whole table."""
+    return serving.price_trend(_detail(spark, root), HOT_PRODUCT, HOT_REGION, None, None)
+
+
+def current_prices_run(spark: SparkSession, root: str) -> DataFrame:
+    """Latest daily summary of every series at the end of the table."""
+    return serving.current_prices(_detail(spark, root), LAST_DAY)
+
+
+def compare_prices_run(spark: SparkSession, root: str) -> DataFrame:
+    """The busiest product across every registered region on one day."""
+    regions = read_table(spark, root, "region_dim")
+    return serving.compare_prices(
+        _detail(spark, root), regions, HOT_PRODUCT, regions.select("region_id"), COMPARE_DAY
+    )
+
+
+def latest_forecast_run(spark: SparkSession, root: str) -> DataFrame:
+    """The newest stored week of forecasts for the busiest series."""
+    return serving.latest_forecast(_forecasts(spark, root), HOT_PRODUCT, HOT_REGION, 7)
+
+
+def _handled_alerts(spark: SparkSession, root: str) -> DataFrame:
+    found = alerts.detect_alerts(_detail(spark, root), now=RUN_CLOCK)
+    return serving.apply_alert_actions(found, read_table(spark, root, "alert_actions"))
+
+
+def apply_alert_actions_run(spark: SparkSession, root: str) -> DataFrame:
+    """All alerts with the state of their latest handling action."""
+    return _handled_alerts(spark, root)
+
+
+def list_alerts_run(spark: SparkSession, root: str) -> DataFrame:
+    """The second page of 25 alerts, newest first."""
+    return serving.list_alerts(_handled_alerts(spark, root), page=2, size=25)
+
+
+def market_heatmap_run(spark: SparkSession, root: str) -> DataFrame:
+    """Per-market mean price and volume over the whole table."""
+    return serving.market_heatmap(_detail(spark, root), read_table(spark, root, "market_dim"))
+
+
+def price_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Whole-period report per product and region."""
+    return serving.price_report(
+        _detail(spark, root),
+        read_table(spark, root, "product_dim"),
+        read_table(spark, root, "region_dim"),
+    )
+
+
+def top_price_movers_run(spark: SparkSession, root: str) -> DataFrame:
+    """Top 10 risers per region in the table's last month."""
+    monthly = summaries.monthly_summary(
+        summaries.daily_summary(_detail(spark, root)), MOVERS_YEAR, MOVERS_MONTH
+    )
+    return reports.top_price_movers(monthly, MOVERS_YEAR, MOVERS_MONTH, 10)
+
+
+def regional_price_spread_run(spark: SparkSession, root: str) -> DataFrame:
+    """Regional spread per product and date."""
+    return reports.regional_price_spread(summaries.daily_summary(_detail(spark, root)))
+
+
+def approx_price_percentiles_run(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate price percentiles per product and month."""
+    return reports.approx_price_percentiles(_detail(spark, root))
+
+
+def approx_distinct_markets_run(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct quoting markets per region and day."""
+    return reports.approx_distinct_markets(_detail(spark, root))
+
+
+def region_hierarchy_rollup_run(spark: SparkSession, root: str) -> DataFrame:
+    """Daily product means for every region of the tree."""
+    return reports.region_hierarchy_rollup(
+        spark, _detail(spark, root), read_table(spark, root, "region_dim")
+    )
+
+
+def wholesale_retail_margin_run(spark: SparkSession, root: str) -> DataFrame:
+    """Retail-wholesale margins per product and month."""
+    return reports.wholesale_retail_margin(_detail(spark, root))
+
+
+def duplicate_quotes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Price ids stored more than once."""
+    return monitoring.duplicate_quotes(_detail(spark, root))
+
+
+def late_quotes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl lag per source and month."""
+    return monitoring.late_quotes(_detail(spark, root))
+
+
+def source_freshness_run(spark: SparkSession, root: str) -> DataFrame:
+    """Source freshness at the end of the table."""
+    return monitoring.source_freshness(_detail(spark, root), LAST_DAY)
+
+
+def market_coverage_run(spark: SparkSession, root: str) -> DataFrame:
+    """Market coverage per region over the whole table."""
+    return monitoring.market_coverage(
+        read_table(spark, root, "market_dim"),
+        _detail(spark, root),
+        read_table(spark, root, "region_dim"),
+    )
+
+
+def stale_series_run(spark: SparkSession, root: str) -> DataFrame:
+    """Series silent for more than a week at the end of the table."""
+    return monitoring.stale_series(_detail(spark, root), LAST_DAY, 7)
+
+
+def page_fetch_report_run(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch health per host and status."""
+    return monitoring.page_fetch_report(read_table(spark, root, "price_pages"))
+
+
+def page_latest_fetch_run(spark: SparkSession, root: str) -> DataFrame:
+    """Newest successful fetch per URL."""
+    return monitoring.page_latest_fetch(read_table(spark, root, "price_pages"))
+
+
+def restate_touched_months_run(spark: SparkSession, root: str) -> DataFrame:
+    """Months that rows crawled after the batch cutoff invalidate."""
+    return detail_ops.restate_touched_months(_detail(spark, root), BATCH_CUTOFF)
+
+
+def merge_detail_batch_run(spark: SparkSession, root: str) -> DataFrame:
+    """The detail table split at the batch cutoff and merged back by price id."""
+    existing, batch = detail_ops.split_at(_detail(spark, root), BATCH_CUTOFF)
+    return detail_ops.merge_detail_batch(existing, batch)
+
+
+def forecast_accuracy_run(spark: SparkSession, root: str) -> DataFrame:
+    """Stored forecasts scored against later daily means."""
+    return forecast_scoring.forecast_accuracy(_forecasts(spark, root), _detail(spark, root))
