@@ -12,7 +12,7 @@ def _ymd(text: Column, pattern: str) -> Column:
     m = F.regexp_extract(text, pattern, 2)
     d = F.regexp_extract(text, pattern, 3)
     iso = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(text.rlike(pattern), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 # Trade dates as year-month-day digits, one- or two-digit month and day.

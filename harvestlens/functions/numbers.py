@@ -32,7 +32,7 @@ def parse_number(text: Column, dtype: DecimalType = PRICE) -> Column:
     Full-width digits, thousands separators, ``nan``/``inf`` and words are
     rejected.  The value is rounded half-up to ``dtype``'s scale.
     """
-    wide = F.try_cast(text, DecimalType(38, 18))
+    wide = text.try_cast(DecimalType(38, 18))
     return F.when(text.rlike(NUMBER_PATTERN), half_up(wide, dtype))
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harvestlens.operators import (
     alerts,
+    cleaning,
+    dumps,
     forecast_scoring,
     monitoring,
     reports,
@@ -81,6 +83,7 @@ HOT_PRODUCT, HOT_REGION = "P_C01_001", "R00101"
 COMPARE_DAY = dt.date(2025, 6, 30)
 MOVERS_YEAR, MOVERS_MONTH = 2025, 12
 BATCH_CUTOFF = dt.datetime(2025, 11, 15, 0, 0, 0)
+DATA_VERSION = "1.0"
 
 
 def _forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -267,3 +270,57 @@ def merge_detail_batch_run(spark: SparkSession, root: str) -> DataFrame:
 def forecast_accuracy_run(spark: SparkSession, root: str) -> DataFrame:
     """Stored forecasts scored against later daily means."""
     return forecast_scoring.forecast_accuracy(_forecasts(spark, root), _detail(spark, root))
+
+
+def _quotes(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "quote_items")
+
+
+def type_quotes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every scraped quote typed."""
+    return cleaning.type_quotes(_quotes(spark, root))
+
+
+def validate_quotes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every typed quote with its reject reason."""
+    return cleaning.validate_quotes(cleaning.type_quotes(_quotes(spark, root)))
+
+
+def normalize_units_run(spark: SparkSession, root: str) -> DataFrame:
+    """Valid quotes in per-kilogram prices."""
+    validated = validate_quotes_run(spark, root)
+    return cleaning.normalize_units(cleaning.valid_quotes(validated))
+
+
+def impute_prices_run(spark: SparkSession, root: str) -> DataFrame:
+    """Valid quotes with missing prices filled."""
+    return cleaning.impute_prices(normalize_units_run(spark, root))
+
+
+def assign_ids_run(spark: SparkSession, root: str) -> DataFrame:
+    """Valid quotes with ids and crawl times filled."""
+    return cleaning.assign_ids(impute_prices_run(spark, root), RUN_CLOCK)
+
+
+def wrap_raw_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every typed quote in its raw-layer envelope."""
+    return cleaning.wrap_raw(validate_quotes_run(spark, root), DATA_VERSION)
+
+
+def build_price_detail_run(spark: SparkSession, root: str) -> DataFrame:
+    """Detail rows built from the cleaned scraped quotes."""
+    return cleaning.build_price_detail(
+        assign_ids_run(spark, root),
+        read_table(spark, root, "product_dim"),
+        read_table(spark, root, "region_dim"),
+    )
+
+
+def reject_reason_counts_run(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes per source and validation outcome."""
+    return monitoring.reject_reason_counts(validate_quotes_run(spark, root))
+
+
+def clean_flat_records_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every dump record cleaned."""
+    return dumps.clean_flat_records(read_table(spark, root, "dump_records"), RUN_CLOCK)
