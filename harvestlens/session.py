@@ -61,3 +61,33 @@ def run_folder(spark: SparkSession, name: str) -> str:
     import uuid
 
     return os.path.join(shared_dir(spark), "harvestlens", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per Spark context.
+
+    Grouped-map and map-in-pandas stages run library code on executors; the
+    package is zipped into the shared folder and added with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_dir(spark), "harvestlens", "code", app)
+    local = target.removeprefix("file:")
+    os.makedirs(local, exist_ok=True)
+    archive = os.path.join(local, "harvestlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
