@@ -26,6 +26,11 @@ from harvestlens.operators import (
     trends,
 )
 from harvestlens.operators import detail as detail_ops
+from harvestlens.operators import forecast
+from harvestlens.plans import ingest, jobs
+from harvestlens.session import run_folder, ship_package
+from harvestlens.sources import broker, exports
+from harvestlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
 from harvestlens.sources.tables import read_table, scan_prices
 
 # The clock of a standard run (zoneless wall-clock time).
@@ -324,3 +329,134 @@ def reject_reason_counts_run(spark: SparkSession, root: str) -> DataFrame:
 def clean_flat_records_run(spark: SparkSession, root: str) -> DataFrame:
     """Every dump record cleaned."""
     return dumps.clean_flat_records(read_table(spark, root, "dump_records"), RUN_CLOCK)
+
+
+# ---- Forecasts -------------------------------------------------------------
+
+
+def forecast_prices_run(spark: SparkSession, root: str) -> DataFrame:
+    """A week of forecasts for every series with enough history."""
+    ship_package(spark)
+    return forecast.forecast_prices(_detail(spark, root))
+
+
+def forecast_records_run(spark: SparkSession, root: str) -> DataFrame:
+    """That week of forecasts labelled for storage."""
+    return forecast.forecast_records(forecast_prices_run(spark, root), RUN_CLOCK)
+
+
+def forecast_backtest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Rolling four-weekly refits of every forecastable series, scored a week ahead."""
+    ship_package(spark)
+    return forecast.forecast_backtest(_detail(spark, root))
+
+
+# ---- Scheduled jobs, each into a fresh warehouse folder --------------------
+
+FIRST_DAY = dt.date(2024, 1, 1)
+
+
+def _warehouse(spark: SparkSession, name: str) -> Warehouse:
+    ensure_checkpoint_dir(spark)
+    return Warehouse(spark, run_folder(spark, name))
+
+
+def daily_summary_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily job over every month of the table."""
+    wh = _warehouse(spark, "daily_summary_job")
+    return jobs.daily_summary_job(spark, _detail(spark, root), wh, FIRST_DAY, LAST_DAY).rows
+
+
+def monthly_summary_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly job over every month of the table."""
+    wh = _warehouse(spark, "monthly_summary_job")
+    return jobs.monthly_summary_job(spark, _detail(spark, root), wh).rows
+
+
+def trend_analysis_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """The trend job over every date of the table."""
+    wh = _warehouse(spark, "trend_analysis_job")
+    return jobs.trend_analysis_job(spark, _detail(spark, root), wh, FIRST_DAY, LAST_DAY).rows
+
+
+def alert_detection_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """The alert job over every date of the table, with stored forecasts."""
+    wh = _warehouse(spark, "alert_detection_job")
+    return jobs.alert_detection_job(
+        spark, _detail(spark, root), _forecasts(spark, root), wh, FIRST_DAY, LAST_DAY, now=RUN_CLOCK
+    ).rows
+
+
+def alert_backfill_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """The backfill job over the whole two-year window."""
+    wh = _warehouse(spark, "alert_backfill_job")
+    return jobs.alert_backfill_job(
+        spark,
+        _detail(spark, root),
+        _forecasts(spark, root),
+        wh,
+        LAST_DAY,
+        WHOLE_SPAN_DAYS,
+        now=RUN_CLOCK,
+    ).rows
+
+
+def forecast_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """The batch forecast job, appended to a fresh forecast table."""
+    ship_package(spark)
+    wh = _warehouse(spark, "forecast_job")
+    return jobs.forecast_job(spark, _detail(spark, root), wh, now=RUN_CLOCK).rows
+
+
+def restate_touched_months_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """The restatement job: months invalidated by rows crawled after the cutoff."""
+    wh = _warehouse(spark, "restate_touched_months")
+    return jobs.restate_job(spark, _detail(spark, root), wh, BATCH_CUTOFF).rows
+
+
+# ---- Ingest ----------------------------------------------------------------
+
+DUMP_SOURCES = ["agriculture", "market", "ecommerce", "government"]
+
+
+def ingest_quote_items_run(spark: SparkSession, root: str) -> DataFrame:
+    """Scraped quotes cleaned and landed; the landed rows read back."""
+    folder = run_folder(spark, "ingest_quote_items")
+    return ingest.ingest_quote_items(
+        spark, _quotes(spark, root), f"{folder}/landing", f"{folder}/quarantine", RUN_CLOCK
+    )
+
+
+def publish_quotes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Broker messages for every landed quote."""
+    return broker.quote_messages(ingest_quote_items_run(spark, root))
+
+
+def process_json_dumps_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every source's dump cleaned and exported to CSV (a listed source without a dump is skipped)."""
+    folder = run_folder(spark, "process_json_dumps")
+    return ingest.process_json_dumps(
+        spark, read_table(spark, root, "dump_records"), DUMP_SOURCES, f"{folder}/csv", RUN_CLOCK
+    )
+
+
+def export_flat_csv_run(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned dump records written as CSV per source and read back as text."""
+    folder = run_folder(spark, "export_flat_csv")
+    flat = dumps.clean_flat_records(read_table(spark, root, "dump_records"), RUN_CLOCK)
+    exports.write_csv(flat, f"{folder}/csv")
+    return exports.read_csv(spark, f"{folder}/csv")
+
+
+def load_price_detail_run(spark: SparkSession, root: str) -> DataFrame:
+    """Landed quotes loaded into a fresh warehouse's envelope and detail tables."""
+    landed = ingest_quote_items_run(spark, root)
+    wh = _warehouse(spark, "load_price_detail")
+    return ingest.load_price_detail(
+        spark,
+        landed,
+        wh,
+        read_table(spark, root, "product_dim"),
+        read_table(spark, root, "region_dim"),
+        DATA_VERSION,
+    )
