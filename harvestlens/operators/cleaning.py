@@ -74,6 +74,12 @@ def type_quotes(raw: DataFrame) -> DataFrame:
     not plain decimals become NULL; unparsable volumes and coordinates become
     0; ``trade_date`` stays text for validation; ``crawl_time`` is parsed.
     """
+    cols = type_columns()
+    return raw.select(*[cols[f].alias(f) for f in QUOTE_FIELDS])
+
+
+def type_columns() -> dict[str, Column]:
+    """The typing expression of each quote field, over raw string columns."""
     cols = {}
     for f in QUOTE_FIELDS:
         if f in PRICE_FIELDS:
@@ -86,7 +92,7 @@ def type_quotes(raw: DataFrame) -> DataFrame:
             cols[f] = F.try_to_timestamp(text, F.lit(CRAWL_TIME_FORMAT)).cast(TimestampNTZType())
         else:
             cols[f] = blank_to_empty(F.col(f))
-    return raw.select(*[cols[f].alias(f) for f in QUOTE_FIELDS])
+    return cols
 
 
 def reject_reason() -> Column:

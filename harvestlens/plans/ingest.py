@@ -8,7 +8,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlens.operators import cleaning, dumps
+from harvestlens.functions.dates import parse_ymd
+from harvestlens.functions.numbers import COORD, PRICE
+from harvestlens.operators import cleaning, dumps, extraction
 from harvestlens.operators.detail import latest_per_price_id
 from harvestlens.sources import exports, landing
 from harvestlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
@@ -91,3 +93,77 @@ def load_price_detail(
     merged = merged.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")})
     wh.replace_partitions(merged.checkpoint(eager=True), DETAIL)
     return wh.read(DETAIL).select(*cleaning.DETAIL_COLUMNS)
+
+
+# Fields a shop quote carries from its page; the others are '' (or NULL prices).
+SHOP_KEPT = [
+    "product_name", "spec", "unit", "region", "market_name", "source", "source_url",
+    "retail_price", "wholesale_price", "trade_volume",
+]
+
+
+def _typed_page_quotes(pages: DataFrame, as_of: dt.date) -> DataFrame:
+    """Typed raw quotes from price-list and shop pages, crawled at fetch time.
+
+    List records are typed by the scraped-quote rules; shop quotes keep the
+    prices typed at extraction and carry ``as_of`` as their trade date.
+    """
+    fetched = pages.select("page_id", F.col("fetch_time").alias("page_fetch_time"))
+    lists = extraction.extract_price_lists(pages)
+    raw = lists.select(
+        "page_id",
+        *[
+            (F.coalesce(F.col(f), F.lit("")) if f in lists.columns else F.lit("")).alias(f)
+            for f in cleaning.QUOTE_FIELDS
+            if f not in ("source", "source_url")
+        ],
+        "source",
+        "source_url",
+    )
+    typed_lists = raw.select(
+        "page_id", *[c.alias(f) for f, c in cleaning.type_columns().items()]
+    )
+    shops = extraction.extract_shop_prices(pages, as_of)
+    shop_cols = {f: F.lit("") for f in cleaning.QUOTE_FIELDS}
+    shop_cols.update({f: F.lit(None).cast(PRICE) for f in cleaning.PRICE_FIELDS})
+    shop_cols.update({f: F.col(f) for f in SHOP_KEPT})
+    shop_cols.update(
+        {
+            "latitude": F.lit(0).cast(COORD),
+            "longitude": F.lit(0).cast(COORD),
+            "trade_date": F.date_format("trade_date", "yyyy-MM-dd"),
+            "crawl_time": F.lit(None).cast("timestamp_ntz"),
+        }
+    )
+    typed_shops = shops.select(
+        "page_id", *[shop_cols[f].alias(f) for f in cleaning.QUOTE_FIELDS]
+    )
+    both = typed_lists.unionByName(typed_shops)
+    return both.join(fetched, "page_id").withColumn("crawl_time", F.col("page_fetch_time")).select(
+        *cleaning.QUOTE_FIELDS
+    )
+
+
+def ingest_price_pages(
+    spark: SparkSession,
+    pages: DataFrame,
+    sites: DataFrame,
+    as_of: dt.date,
+    now: dt.datetime,
+    landing_path: str,
+    quarantine_path: str,
+    links_path: str | None = None,
+) -> DataFrame:
+    """Crawl ingest from stored pages: extract quotes from bulletin, market and
+    shop pages, clean and land them like scraped quotes, and store the new
+    follow-up links; returns the landed quotes read back."""
+    typed = _typed_page_quotes(pages, as_of)
+    validated = cleaning.validate_quotes(typed)
+    clean = cleaning.assign_ids(
+        cleaning.impute_prices(cleaning.normalize_units(cleaning.valid_quotes(validated))), now
+    ).withColumn("trade_date", parse_ymd(F.col("trade_date")))
+    landing.land_quotes(clean, landing_path)
+    landing.quarantine(cleaning.rejected_quotes(validated), quarantine_path)
+    if links_path:
+        extraction.extract_crawl_links(pages, sites).write.mode("append").parquet(links_path)
+    return landing.read_landed(spark, landing_path)

@@ -26,7 +26,7 @@ from harvestlens.operators import (
     trends,
 )
 from harvestlens.operators import detail as detail_ops
-from harvestlens.operators import forecast
+from harvestlens.operators import extraction, forecast
 from harvestlens.plans import ingest, jobs
 from harvestlens.session import run_folder, ship_package
 from harvestlens.sources import broker, exports
@@ -460,3 +460,52 @@ def load_price_detail_run(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "region_dim"),
         DATA_VERSION,
     )
+
+
+# ---- Extraction from stored pages ------------------------------------------
+
+SHOP_AS_OF = dt.date(2025, 12, 31)
+
+
+def _pages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "price_pages")
+
+
+def extract_price_lists_run(spark: SparkSession, root: str) -> DataFrame:
+    """Raw quotes of every bulletin and market page."""
+    ship_package(spark)
+    return extraction.extract_price_lists(_pages(spark, root))
+
+
+def extract_shop_prices_run(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes of every shop product page."""
+    ship_package(spark)
+    return extraction.extract_shop_prices(_pages(spark, root), SHOP_AS_OF)
+
+
+def extract_crawl_links_run(spark: SparkSession, root: str) -> DataFrame:
+    """New links found on stored listing pages."""
+    ship_package(spark)
+    return extraction.extract_crawl_links(_pages(spark, root), read_table(spark, root, "source_sites"))
+
+
+def extract_by_config_run(spark: SparkSession, root: str) -> DataFrame:
+    """Configured extraction for every enabled site."""
+    ship_package(spark)
+    return extraction.extract_by_config(_pages(spark, root), read_table(spark, root, "source_sites"))
+
+
+def ingest_price_pages_run(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes extracted from every stored page, cleaned and landed; read back."""
+    ship_package(spark)
+    folder = run_folder(spark, "ingest_price_pages")
+    return ingest.ingest_price_pages(
+        spark,
+        _pages(spark, root),
+        read_table(spark, root, "source_sites"),
+        SHOP_AS_OF,
+        RUN_CLOCK,
+        f"{folder}/landing",
+        f"{folder}/quarantine",
+        f"{folder}/links",
+    )
