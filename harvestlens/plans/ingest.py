@@ -157,8 +157,9 @@ def ingest_price_pages(
     """Crawl ingest from stored pages: extract quotes from bulletin, market and
     shop pages, clean and land them like scraped quotes, and store the new
     follow-up links; returns the landed quotes read back."""
+    ensure_checkpoint_dir(spark)
     typed = _typed_page_quotes(pages, as_of)
-    validated = cleaning.validate_quotes(typed)
+    validated = cleaning.validate_quotes(typed).checkpoint(eager=True)
     clean = cleaning.assign_ids(
         cleaning.impute_prices(cleaning.normalize_units(cleaning.valid_quotes(validated))), now
     ).withColumn("trade_date", parse_ymd(F.col("trade_date")))

@@ -23,6 +23,11 @@ TABLES = {
     "ads_price_trend_analysis": {"partition": ["analysis_date"], "ids": None},
     "ads_price_alert": {"partition": ["alert_date"], "ids": ["alert_id", "alert_date"]},
     "ads_price_prediction": {"partition": ["year", "month"], "ids": ["prediction_id", "predict_date"]},
+    # Kept by streaming jobs: exact daily statistics, arrived detail rows by
+    # micro-batch, and continuously revised alerts.
+    "dws_price_daily_stats": {"partition": ["year", "month"], "ids": None},
+    "stream_price_detail": {"partition": ["batch_id"], "ids": None},
+    "ads_price_alert_live": {"partition": ["alert_date"], "ids": None},
 }
 FORMAT = "orc"
 WRITE_OPTIONS = {"compression": "snappy", "partitionOverwriteMode": "dynamic"}
