@@ -509,3 +509,37 @@ def ingest_price_pages_run(spark: SparkSession, root: str) -> DataFrame:
         f"{folder}/quarantine",
         f"{folder}/links",
     )
+
+
+# ---- Warehouse and the daily chain -----------------------------------------
+
+
+def register_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """Declare the warehouse over a folder holding the stored detail table and
+    a month-partitioned daily summary, and report the partitions found."""
+    from harvestlens.plans.daily import seed_detail
+    from harvestlens.sources.warehouse import register_warehouse
+
+    wh = _warehouse(spark, "register_warehouse")
+    seed_detail(wh, _detail(spark, root))
+    jobs.daily_summary_job(spark, _detail(spark, root), wh, FIRST_DAY, LAST_DAY)
+    database = "wh_" + wh.root.rsplit("-", 1)[-1]
+    return register_warehouse(spark, wh.root, database)
+
+
+def daily_schedule_run_run(spark: SparkSession, root: str) -> DataFrame:
+    """The daily chain for the table's last day over a warehouse seeded with
+    the stored detail table; returns the step report."""
+    from harvestlens.plans.daily import daily_schedule_run, seed_detail
+
+    ship_package(spark)
+    wh = _warehouse(spark, "daily_schedule_run")
+    seed_detail(wh, _detail(spark, root))
+    names = [
+        "quote_items", "price_pages", "source_sites", "dump_records",
+        "product_dim", "region_dim", "forecast_history",
+    ]
+    inputs = {n: read_table(spark, root, n) for n in names}
+    return daily_schedule_run(
+        spark, inputs, wh, run_folder(spark, "daily_landing"), LAST_DAY, RUN_CLOCK, DUMP_SOURCES
+    )

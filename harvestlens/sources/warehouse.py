@@ -108,3 +108,73 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def partition_values(df: DataFrame, cols: list[str]) -> DataFrame:
     """Distinct partition values of a frame."""
     return df.select(*[F.col(c) for c in cols]).distinct()
+
+
+# Column declarations of the stored tables (partition columns last).
+TABLE_COLUMNS = {
+    "ods_agri_price_raw": "raw_data string, crawl_time timestamp_ntz, source string, "
+    "data_version string, status string, dt date",
+    "dwd_agri_price_detail": "price_id string, product_id string, product_name string, "
+    "category_id string, market_id string, market_name string, region_id string, "
+    "region_name string, avg_price decimal(10,2), wholesale_price decimal(10,2), "
+    "retail_price decimal(10,2), highest_price decimal(10,2), lowest_price decimal(10,2), "
+    "trade_volume decimal(15,2), trade_date date, crawl_time timestamp_ntz, source string, "
+    "data_quality_score decimal(3,2), year int, month int",
+    "dwd_price_change_detail": "change_id string, product_id string, region_id string, "
+    "trade_date date, prev_price decimal(10,2), curr_price decimal(10,2), "
+    "price_change decimal(10,2), price_change_rate decimal(15,2), change_type string, "
+    "year int, month int",
+    "dws_price_daily_summary": "summary_date date, product_id string, region_id string, "
+    "avg_price decimal(10,2), max_price decimal(10,2), min_price decimal(10,2), "
+    "price_std decimal(10,2), total_volume decimal(15,2), market_count int, "
+    "price_trend string, year int, month int",
+    "dws_price_monthly_summary": "summary_year int, summary_month int, product_id string, "
+    "region_id string, month_avg_price decimal(10,2), month_max_price decimal(10,2), "
+    "month_min_price decimal(10,2), month_start_price decimal(10,2), "
+    "month_end_price decimal(10,2), month_change_rate decimal(15,2), "
+    "total_volume decimal(15,2), year int",
+    "ads_price_trend_analysis": "product_id string, region_id string, ma_7day decimal(10,2), "
+    "ma_30day decimal(10,2), current_price decimal(10,2), price_position string, "
+    "trend_direction string, trend_strength decimal(15,2), analysis_date date",
+    "ads_price_alert": "alert_id string, product_id string, product_name string, "
+    "region_id string, region_name string, alert_time timestamp_ntz, alert_level string, "
+    "alert_type string, current_price decimal(10,2), normal_range_min decimal(10,2), "
+    "normal_range_max decimal(10,2), deviation_rate decimal(15,2), "
+    "predicted_price decimal(10,2), prediction_error decimal(15,2), is_handled tinyint, "
+    "handle_time timestamp_ntz, handle_result string, alert_date date",
+    "ads_price_prediction": "prediction_id string, product_id string, region_id string, "
+    "model_name string, model_version string, train_end_date date, predict_date date, "
+    "predicted_price decimal(10,2), confidence_lower decimal(10,2), "
+    "confidence_upper decimal(10,2), confidence_level decimal(3,2), "
+    "prediction_time timestamp_ntz, year int, month int",
+}
+
+
+def register_warehouse(spark: SparkSession, root: str, database: str = "price_warehouse") -> DataFrame:
+    """Declare every warehouse table over its folder below ``root`` and pick up
+    the partitions already stored there.
+
+    Tables are ORC, Snappy-compressed and partitioned as in :data:`TABLES`.
+    Returns one row per table: name, location, partition columns and the
+    number of partitions found.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    wh = Warehouse(spark, root)
+    rows = []
+    for table, columns in TABLE_COLUMNS.items():
+        parts = TABLES[table]["partition"]
+        location = f"{root.rstrip('/')}/{table}"
+        name = f"{database}.{table}"
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING {FORMAT} "
+            f"OPTIONS (compression 'snappy') PARTITIONED BY ({', '.join(parts)}) "
+            f"LOCATION '{location}'"
+        )
+        found = 0
+        if wh.exists(table):
+            spark.catalog.recoverPartitions(name)
+            found = spark.sql(f"SHOW PARTITIONS {name}").count()
+        rows.append((table, location, ",".join(parts), found))
+    return spark.createDataFrame(
+        rows, "table_name string, location string, partition_columns string, partitions bigint"
+    )
