@@ -51,6 +51,9 @@ def shared_dir(spark: SparkSession) -> str:
             root = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             root = None
+    if not root:
+        current = spark.sparkContext.getCheckpointDir()
+        root = os.path.dirname(current.rstrip("/")) if current else None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     return root.rstrip("/")
