@@ -46,12 +46,12 @@ def test_null_prices_count_as_rows_but_not_in_the_mean(spark):
 def test_range_run_equals_union_of_single_dates(spark):
     rows = [(f"p{i}", "P1", "R1", i % 5, 10 + i) for i in range(20)]
     detail = detail_rows(spark, rows)
-    whole = sorted(summaries.daily_summary(detail).collect())
+    whole = sorted(summaries.daily_summary(detail).collect(), key=repr)
     parts = []
     for d in range(5):
         day = dt.date(2025, 1, 1) + dt.timedelta(days=d)
         parts += summaries.daily_summary(detail, day, day).collect()
-    assert whole == sorted(parts)
+    assert whole == sorted(parts, key=repr)
 
 
 def test_month_mean_weighs_days_equally(spark):
