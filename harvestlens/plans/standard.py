@@ -28,7 +28,7 @@ from harvestlens.operators import (
 from harvestlens.operators import detail as detail_ops
 from harvestlens.operators import extraction, forecast
 from harvestlens.plans import ingest, jobs
-from harvestlens.session import run_folder, ship_package
+from harvestlens.session import run_folder, ship_package, spread_if_narrow
 from harvestlens.sources import broker, exports
 from harvestlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
 from harvestlens.sources.tables import read_table, scan_prices
@@ -278,7 +278,11 @@ def forecast_accuracy_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _quotes(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "quote_items")
+    return spread_if_narrow(read_table(spark, root, "quote_items"))
+
+
+def _dumps(spark: SparkSession, root: str) -> DataFrame:
+    return spread_if_narrow(read_table(spark, root, "dump_records"))
 
 
 def type_quotes_run(spark: SparkSession, root: str) -> DataFrame:
@@ -328,7 +332,7 @@ def reject_reason_counts_run(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_flat_records_run(spark: SparkSession, root: str) -> DataFrame:
     """Every dump record cleaned."""
-    return dumps.clean_flat_records(read_table(spark, root, "dump_records"), RUN_CLOCK)
+    return dumps.clean_flat_records(_dumps(spark, root), RUN_CLOCK)
 
 
 # ---- Forecasts -------------------------------------------------------------
@@ -436,14 +440,14 @@ def process_json_dumps_run(spark: SparkSession, root: str) -> DataFrame:
     """Every source's dump cleaned and exported to CSV (a listed source without a dump is skipped)."""
     folder = run_folder(spark, "process_json_dumps")
     return ingest.process_json_dumps(
-        spark, read_table(spark, root, "dump_records"), DUMP_SOURCES, f"{folder}/csv", RUN_CLOCK
+        spark, _dumps(spark, root), DUMP_SOURCES, f"{folder}/csv", RUN_CLOCK
     )
 
 
 def export_flat_csv_run(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned dump records written as CSV per source and read back as text."""
     folder = run_folder(spark, "export_flat_csv")
-    flat = dumps.clean_flat_records(read_table(spark, root, "dump_records"), RUN_CLOCK)
+    flat = dumps.clean_flat_records(_dumps(spark, root), RUN_CLOCK)
     exports.write_csv(flat, f"{folder}/csv")
     return exports.read_csv(spark, f"{folder}/csv")
 
@@ -543,3 +547,10 @@ def daily_schedule_run_run(spark: SparkSession, root: str) -> DataFrame:
     return daily_schedule_run(
         spark, inputs, wh, run_folder(spark, "daily_landing"), LAST_DAY, RUN_CLOCK, DUMP_SOURCES
     )
+
+
+def forecast_holdout_run(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast errors on each forecastable series' last 7 dates, beside the
+    previous-28-day mean's errors: the forecaster's quality check."""
+    ship_package(spark)
+    return forecast.holdout_errors(_detail(spark, root))
