@@ -54,7 +54,12 @@ class Warehouse:
         return self.spark.read.format(FORMAT).load(self.path(table))
 
     def _writer(self, df: DataFrame, table: str, mode: str):
+        """A writer for ``table``.  Rows are rebalanced on the partition columns
+        so each partition gets few files, while adaptive execution still splits
+        an oversized partition across tasks."""
         parts = TABLES[table]["partition"]
+        if parts:
+            df = df.hint("rebalance", *parts)
         w = df.write.mode(mode).format(FORMAT).options(**WRITE_OPTIONS)
         return w.partitionBy(*parts) if parts else w
 
