@@ -82,12 +82,28 @@ def load_price_detail(
         version,
     )
     wh._writer(envelope, RAW, "append").save(wh.path(RAW))
-    batch = cleaning.build_price_detail(landed, products, regions)
-    batch = batch.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")})
+    return upsert_detail(spark, wh, cleaning.build_price_detail(landed, products, regions))
+
+
+def upsert_detail(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> DataFrame:
+    """Upsert detail rows into the stored detail table by ``price_id``.
+
+    The touched year-month partitions are the batch's own months plus the
+    months where stored versions of the batch's ids live (found by a semi-join
+    on the id column alone).  Only those are read, merged (the latest crawl of
+    each price id wins) and rewritten.  Returns the stored table.
+    """
+    ensure_checkpoint_dir(spark)
+    batch = batch.select(*cleaning.DETAIL_COLUMNS).withColumns(
+        {"year": F.year("trade_date"), "month": F.month("trade_date")}
+    )
     merged = batch
     if wh.exists(DETAIL):
-        touched = batch.select("year", "month").distinct()
-        current = wh.read(DETAIL).join(touched, ["year", "month"], "left_semi")
+        stored = wh.read(DETAIL)
+        ids = batch.select("price_id").distinct()
+        earlier = stored.join(ids, "price_id", "left_semi").select("year", "month")
+        touched = batch.select("year", "month").unionByName(earlier).distinct()
+        current = stored.join(touched, ["year", "month"], "left_semi")
         merged = current.select(*batch.columns).unionByName(batch)
     merged = latest_per_price_id(merged.drop("year", "month"))
     merged = merged.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")})

@@ -179,12 +179,14 @@ def market_heatmap_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_report_run(spark: SparkSession, root: str) -> DataFrame:
-    """Whole-period report per product and region."""
-    return serving.price_report(
+    """Whole-period report per product and region, also written as a CSV file."""
+    report = serving.price_report(
         _detail(spark, root),
         read_table(spark, root, "product_dim"),
         read_table(spark, root, "region_dim"),
     )
+    serving.write_price_report(report, f"{run_folder(spark, 'price_report')}/csv")
+    return report
 
 
 def top_price_movers_run(spark: SparkSession, root: str) -> DataFrame:
@@ -267,9 +269,15 @@ def restate_touched_months_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_detail_batch_run(spark: SparkSession, root: str) -> DataFrame:
-    """The detail table split at the batch cutoff and merged back by price id."""
+    """The detail rows crawled up to the batch cutoff stored in a fresh
+    warehouse, then the later rows upserted into it by price id (rewriting
+    only the months they touch); returns the stored table."""
+    from harvestlens.plans.daily import seed_detail
+
     existing, batch = detail_ops.split_at(_detail(spark, root), BATCH_CUTOFF)
-    return detail_ops.merge_detail_batch(existing, batch)
+    wh = _warehouse(spark, "merge_detail_batch")
+    seed_detail(wh, detail_ops.latest_per_price_id(existing))
+    return ingest.upsert_detail(spark, wh, batch)
 
 
 def forecast_accuracy_run(spark: SparkSession, root: str) -> DataFrame:
