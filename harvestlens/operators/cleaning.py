@@ -194,16 +194,19 @@ def assign_ids(quotes: DataFrame, now: dt.datetime) -> DataFrame:
     )
 
 
+def finish_valid(validated: DataFrame, now: dt.datetime) -> DataFrame:
+    """Valid quotes converted, filled and identified, ``trade_date`` as a date."""
+    clean = assign_ids(impute_prices(normalize_units(valid_quotes(validated))), now)
+    return clean.withColumn("trade_date", parse_ymd(F.col("trade_date")))
+
+
 def clean_quotes(raw: DataFrame, now: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """The whole cleaning chain: ``(landed quotes, rejected quotes)``.
 
     Landed quotes have ``trade_date`` as a date.
     """
     validated = validate_quotes(type_quotes(raw))
-    clean = assign_ids(impute_prices(normalize_units(valid_quotes(validated))), now)
-    return clean.withColumn("trade_date", parse_ymd(F.col("trade_date"))), rejected_quotes(
-        validated
-    )
+    return finish_valid(validated, now), rejected_quotes(validated)
 
 
 def wrap_raw(validated: DataFrame, version: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from harvestlens.functions.numbers import PCT, PRICE, VOLUME, half_up, safe_ratio_pct
+from harvestlens.functions.numbers import PRICE, VOLUME, half_up, safe_ratio_pct
 from harvestlens.sources.tables import DateLike, date_between
 
 SERIES = ["product_id", "region_id"]

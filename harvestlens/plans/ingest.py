@@ -8,7 +8,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlens.functions.dates import parse_ymd
 from harvestlens.functions.numbers import COORD, PRICE
 from harvestlens.operators import cleaning, dumps, extraction
 from harvestlens.operators.detail import latest_per_price_id
@@ -23,10 +22,16 @@ def ingest_quote_items(
     spark: SparkSession, raw: DataFrame, landing_path: str, quarantine_path: str, now: dt.datetime
 ) -> DataFrame:
     """Clean scraped quotes, land the valid ones by trade date and quarantine
-    the rest; returns the landed quotes read back from ``landing_path``."""
-    landed, rejected = cleaning.clean_quotes(raw, now)
-    landing.land_quotes(landed, landing_path)
-    landing.quarantine(rejected, quarantine_path)
+    the rest; returns the landed quotes read back from ``landing_path``.
+
+    Typed and validated quotes are written once to the shared checkpoint
+    folder, so the raw strings are parsed in a single pass and both outputs
+    read the typed rows.
+    """
+    ensure_checkpoint_dir(spark)
+    validated = cleaning.validate_quotes(cleaning.type_quotes(raw)).checkpoint(eager=True)
+    landing.land_quotes(cleaning.finish_valid(validated, now), landing_path)
+    landing.quarantine(cleaning.rejected_quotes(validated), quarantine_path)
     return landing.read_landed(spark, landing_path)
 
 
@@ -176,10 +181,7 @@ def ingest_price_pages(
     ensure_checkpoint_dir(spark)
     typed = _typed_page_quotes(pages, as_of)
     validated = cleaning.validate_quotes(typed).checkpoint(eager=True)
-    clean = cleaning.assign_ids(
-        cleaning.impute_prices(cleaning.normalize_units(cleaning.valid_quotes(validated))), now
-    ).withColumn("trade_date", parse_ymd(F.col("trade_date")))
-    landing.land_quotes(clean, landing_path)
+    landing.land_quotes(cleaning.finish_valid(validated, now), landing_path)
     landing.quarantine(cleaning.rejected_quotes(validated), quarantine_path)
     if links_path:
         extraction.extract_crawl_links(pages, sites).write.mode("append").parquet(links_path)
