@@ -7,8 +7,10 @@ import os
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI arithmetic, zoneless UTC clocks, adaptive
-# execution (coalescing small shuffles, splitting skewed join partitions) and
-# dynamic partition overwrite so a job replaces only the partitions it writes.
+# execution (coalescing small shuffles, splitting skewed join partitions),
+# dynamic partition overwrite so a job replaces only the partitions it writes,
+# and Arrow batches small enough that a batch of whole web pages fits in a
+# Python worker's memory.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +18,7 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.parquet.compression.codec": "snappy",
 }
 
