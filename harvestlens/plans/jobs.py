@@ -167,3 +167,24 @@ def forecast_job(
     stamp = now.strftime("%Y%m%d%H%M%S")
     stored = wh.read(PREDICTION).where(F.col("prediction_id").endswith("_" + stamp))
     return JobResult(stored.select(*records.columns), None, forecast.failed_series(fitted))
+
+
+CHANGES = "dwd_price_change_detail"
+
+
+def price_changes_job(
+    spark: SparkSession, detail: DataFrame, wh: Warehouse, start: DateLike, end: DateLike
+) -> JobResult:
+    """Store day-over-day changes of the months ``[start, end]`` touches,
+    replacing those month partitions of the change table.
+
+    A series' previous priced day may lie in any earlier month, so changes are
+    computed over the daily summary of all dates up to the last touched day
+    (one row per series and date) and then cut to the touched months.
+    """
+    first, last = month_span(start, end)
+    daily = summaries.daily_summary(detail, None, last)
+    changes = summaries.price_changes(daily).where(date_between("trade_date", first, last))
+    wh.replace_partitions(_with_month(changes, "trade_date"), CHANGES)
+    stored = wh.read(CHANGES).where(date_between("trade_date", first, last))
+    return JobResult(stored.select(*changes.columns))

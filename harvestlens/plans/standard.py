@@ -562,3 +562,9 @@ def forecast_holdout_run(spark: SparkSession, root: str) -> DataFrame:
     previous-28-day mean's errors: the forecaster's quality check."""
     ship_package(spark)
     return forecast.holdout_errors(_detail(spark, root))
+
+
+def price_changes_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """Day-over-day changes of every month stored in a fresh change table."""
+    wh = _warehouse(spark, "price_changes_job")
+    return jobs.price_changes_job(spark, _detail(spark, root), wh, FIRST_DAY, LAST_DAY).rows
