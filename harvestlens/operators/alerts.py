@@ -23,7 +23,7 @@ from pyspark.sql.types import ByteType, StringType, TimestampNTZType
 from harvestlens.functions.numbers import PCT, PRICE, half_up
 from harvestlens.functions.text import sha256_hex
 from harvestlens.operators.summaries import SERIES, daily_stats, mean_of, stddev_of
-from harvestlens.sources.tables import DateLike, as_date, date_between
+from harvestlens.sources.tables import DateLike, as_date, date_between, restrict_dates
 
 HISTORY_DAYS = 30
 
@@ -66,7 +66,7 @@ def history_stats(detail: DataFrame, start: DateLike = None, end: DateLike = Non
     Reads only the dates the range needs; the window runs over one row per
     series and date.
     """
-    rows = detail.where(date_between("trade_date", _history_from(start), end))
+    rows = restrict_dates(detail, _history_from(start), end)
     days = daily_stats(rows.select(*SERIES, "trade_date", "avg_price", "trade_volume"))
     w = (
         Window.partitionBy(*SERIES)
@@ -124,7 +124,7 @@ def newest_forecasts(forecasts: DataFrame) -> DataFrame:
 def _with_history(
     detail: DataFrame, start: DateLike, end: DateLike, forecasts: DataFrame | None
 ) -> DataFrame:
-    rows = detail.where(date_between("trade_date", start, end))
+    rows = restrict_dates(detail, start, end)
     hist = history_stats(detail, start, end)
     out = rows.join(hist, [*SERIES, "trade_date"], "left")
     if forecasts is not None:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harvestlens.functions.numbers import PRICE, VOLUME, half_up, safe_ratio_pct
-from harvestlens.sources.tables import DateLike, date_between
+from harvestlens.sources.tables import DateLike, restrict_dates
 
 SERIES = ["product_id", "region_id"]
 
@@ -92,7 +92,7 @@ def daily_summary(detail: DataFrame, start: DateLike = None, end: DateLike = Non
     ``market_count`` counts rows, repeats and NULL prices included.  A range
     run equals the union of single-date runs because each date is independent.
     """
-    rows = detail.where(date_between("trade_date", start, end))
+    rows = restrict_dates(detail, start, end)
     return finish_daily(daily_stats(rows))
 
 

@@ -51,11 +51,30 @@ def scan_prices(
     ``year`` and ``month`` of the trade date are added, as the warehouse
     partitions the table by them.
     """
-    cond = date_between("trade_date", start, end)
+    cond = F.lit(True)
     if product_id is not None:
         cond = cond & (F.col("product_id") == F.lit(product_id))
     if region_id is not None:
         cond = cond & (F.col("region_id") == F.lit(region_id))
-    return detail.where(cond).withColumns(
-        {"year": F.year("trade_date"), "month": F.month("trade_date")}
-    )
+    rows = restrict_dates(detail, start, end).where(cond)
+    if {"year", "month"} <= set(detail.columns):
+        return rows
+    return rows.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")})
+
+
+def restrict_dates(df: DataFrame, start: DateLike, end: DateLike, col: str = "trade_date") -> DataFrame:
+    """Rows with ``start <= col <= end``.
+
+    When the frame carries ``year`` and ``month`` partition columns (the
+    stored detail table), an equivalent predicate on them is added, so Spark
+    prunes whole month folders instead of listing and scanning every month.
+    """
+    out = df.where(date_between(col, start, end))
+    start, end = as_date(start), as_date(end)
+    if {"year", "month"} <= set(df.columns) and (start is not None or end is not None):
+        ym = F.col("year") * 100 + F.col("month")
+        if start is not None:
+            out = out.where(ym >= start.year * 100 + start.month)
+        if end is not None:
+            out = out.where(ym <= end.year * 100 + end.month)
+    return out

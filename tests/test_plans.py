@@ -30,3 +30,23 @@ def test_no_python_in_the_alert_and_trend_plans(spark, sf0001):
     for df in (alerts.detect_alerts(detail, now=dt.datetime(2026, 1, 1)), trends.moving_averages(detail)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_stored_detail_is_pruned_by_month(spark, sf0001):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from harvestlens.session import shared_dir
+
+    path = f"{shared_dir(spark)}/tests/detail-{uuid.uuid4().hex[:8]}"
+    detail = read_table(spark, sf0001, "price_detail")
+    detail.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")}).write.partitionBy(
+        "year", "month").parquet(path)
+    stored = spark.read.parquet(path)
+    day = dt.date(2025, 3, 15)
+    plan = _plan(alerts.detect_alerts(stored, day, day, now=dt.datetime(2026, 1, 1)))
+    assert "PartitionFilters: [isnotnull(year" in plan and "202502" in plan and "202503" in plan
+    got = sorted(map(repr, alerts.detect_alerts(stored, day, day, now=dt.datetime(2026, 1, 1)).collect()))
+    want = sorted(map(repr, alerts.detect_alerts(detail, day, day, now=dt.datetime(2026, 1, 1)).collect()))
+    assert got == want
