@@ -257,3 +257,35 @@ def latest_forecast(
         "confidence_upper",
         "model_name",
     )
+
+
+def alert_action_history(actions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Every handling action in order per alert, with the state it leaves.
+
+    ``step`` numbers an alert's actions by ``handle_time`` then ``action_id``;
+    ``is_handled_after`` is 1 after 'handle' or 'ignore' and 0 after 'reopen';
+    ``previous_action`` and ``minutes_since_previous`` describe the step
+    before; ``alert_known`` tells whether the id belongs to a detected alert.
+    The window per alert holds only that alert's few actions.
+    """
+    w = Window.partitionBy("alert_id").orderBy("handle_time", "action_id")
+    handled = F.lit(None)
+    for action, flag in HANDLED_BY_ACTION.items():
+        handled = F.when(F.col("action") == action, F.lit(flag)).otherwise(handled)
+    known = alerts.select("alert_id").distinct().withColumn("alert_known", F.lit(True))
+    prev_time = F.lag("handle_time").over(w)
+    out = actions.select(
+        "alert_id",
+        "action_id",
+        "action",
+        "handle_time",
+        "handle_result",
+        F.row_number().over(w).alias("step"),
+        handled.cast(ByteType()).alias("is_handled_after"),
+        F.lag("action").over(w).alias("previous_action"),
+        ((F.unix_micros(F.col("handle_time").cast("timestamp")) - F.unix_micros(prev_time.cast("timestamp")))
+         / 60_000_000).alias("minutes_since_previous"),
+    )
+    return out.join(known, "alert_id", "left").withColumn(
+        "alert_known", F.coalesce(F.col("alert_known"), F.lit(False))
+    )

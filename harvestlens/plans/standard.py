@@ -568,3 +568,14 @@ def price_changes_job_run(spark: SparkSession, root: str) -> DataFrame:
     """Day-over-day changes of every month stored in a fresh change table."""
     wh = _warehouse(spark, "price_changes_job")
     return jobs.price_changes_job(spark, _detail(spark, root), wh, FIRST_DAY, LAST_DAY).rows
+
+
+def market_price_dispersion_run(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-market price dispersion of every product, region and day."""
+    return reports.market_price_dispersion(_detail(spark, root))
+
+
+def alert_action_history_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored handling action in order, against the alerts of all dates."""
+    found = alerts.detect_alerts(_detail(spark, root), now=RUN_CLOCK)
+    return serving.alert_action_history(read_table(spark, root, "alert_actions"), found)
