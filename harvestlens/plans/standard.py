@@ -579,3 +579,8 @@ def alert_action_history_run(spark: SparkSession, root: str) -> DataFrame:
     """Every stored handling action in order, against the alerts of all dates."""
     found = alerts.detect_alerts(_detail(spark, root), now=RUN_CLOCK)
     return serving.alert_action_history(read_table(spark, root, "alert_actions"), found)
+
+
+def weekly_price_index_run(spark: SparkSession, root: str) -> DataFrame:
+    """Chained weekly price index of every region over the whole table."""
+    return reports.weekly_price_index(summaries.daily_summary(_detail(spark, root)))
