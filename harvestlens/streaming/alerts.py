@@ -45,8 +45,16 @@ def affected_keys(batch: DataFrame) -> DataFrame:
 
 def revise_alerts(wh: Warehouse, batch: DataFrame, batch_id: int, now: dt.datetime) -> None:
     """Store one micro-batch of detail rows and revise the alerts it affects."""
+    batch = batch.persist()
+    try:
+        _revise(wh, batch, batch_id, now)
+    finally:
+        batch.unpersist()
+
+
+def _revise(wh: Warehouse, batch: DataFrame, batch_id: int, now: dt.datetime) -> None:
     wh.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), DETAIL)
-    keys = affected_keys(batch).checkpoint(eager=True)
+    keys = affected_keys(batch)
     span = keys.agg(F.min("alert_date").alias("lo"), F.max("alert_date").alias("hi")).first()
     if span is None or span["lo"] is None:
         return
