@@ -50,3 +50,19 @@ def test_stored_detail_is_pruned_by_month(spark, sf0001):
     got = sorted(map(repr, alerts.detect_alerts(stored, day, day, now=dt.datetime(2026, 1, 1)).collect()))
     want = sorted(map(repr, alerts.detect_alerts(detail, day, day, now=dt.datetime(2026, 1, 1)).collect()))
     assert got == want
+
+
+def test_quote_level_windows_are_split_below_the_series(spark, sf0001):
+    """The only windows over quotes are partitioned by (series, date, id prefix);
+    windows keyed by the series alone run over one row per unit or date."""
+    import re
+
+    detail = read_table(spark, sf0001, "price_detail")
+    plan = _plan(trends.moving_averages(detail))
+    specs = re.findall(r"Window \[[^\]]*\], \[([^\]]*)\]", plan)
+    assert specs, plan
+    for spec in specs:
+        cols = [c.split("#")[0].strip() for c in spec.split(",")]
+        assert cols[:2] == ["product_id", "region_id"]
+        if len(cols) > 2:
+            assert cols[2:] == ["trade_date", "unit"]
