@@ -75,9 +75,12 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per Spark context.
 
-    Grouped-map and map-in-pandas stages run library code on executors; the
-    package is zipped into the shared folder and added with ``addPyFile``.
+    Grouped-map and map-in-pandas stages run library code on executors.  The
+    package is zipped in memory, written to the shared folder through the
+    Hadoop file system (so any storage scheme works) and added with
+    ``addPyFile``.
     """
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -85,17 +88,22 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_dir(spark), "harvestlens", "code", app)
-    local = target.removeprefix("file:")
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "harvestlens.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(archive)
+    target = f"{shared_dir(spark)}/harvestlens/code/{app}/harvestlens.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app)
 
 
