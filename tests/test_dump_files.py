@@ -28,3 +28,17 @@ def test_array_dumps_round_trip(spark):
     assert [json.loads(r.payload) for r in rows] == market
     flat = dumps.clean_flat_records(records, dt.datetime(2026, 1, 1)).collect()
     assert sorted((r.product_name, str(r.price)) for r in flat) == [("白菜", "2.50"), ("花", "3.10")]
+
+
+def test_json_line_dumps_number_records_per_file(spark):
+    from harvestlens.sources.dumps import read_json_line_dumps
+
+    folder = f"{shared_dir(spark)}/tests/lines-{uuid.uuid4().hex[:8]}".removeprefix("file:")
+    os.makedirs(folder)
+    # Made-up dump records, one per line.
+    records = [{"product_name": f"p{i}", "price": i + 1} for i in range(5)]
+    with open(f"{folder}/market_data.jsonl", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(json.dumps(r, ensure_ascii=False) for r in records))
+    rows = sorted(read_json_line_dumps(spark, [folder]).collect(), key=lambda r: r.record_no)
+    assert [(r.dump_file, r.record_no) for r in rows] == [("market_data.jsonl", i) for i in range(5)]
+    assert [json.loads(r.payload) for r in rows] == records
