@@ -76,3 +76,24 @@ def test_range_trend_run_equals_daily_runs(spark):
     cols = whole[0].__fields__
     stored = wh2.read("ads_price_trend_analysis").select(*cols).collect()
     assert sorted(stored, key=repr) == whole
+
+
+def test_restatement_recomputes_exactly_the_months_with_new_rows(spark):
+    wh, detail = _wh(spark), _detail(spark)
+    old = detail.where(F.col("trade_date") < dt.date(2025, 3, 1))
+    jobs.daily_summary_job(spark, old, wh, dt.date(2025, 1, 1), dt.date(2025, 2, 28))
+    before = {r.summary_date: r for r in wh.read("dws_price_daily_summary").collect()}
+    cutoff = dt.datetime(2025, 2, 20)
+    report = jobs.restate_job(spark, detail, wh, cutoff).rows.collect()
+    late_months = {(r.trade_date.year, r.trade_date.month)
+                   for r in detail.where(F.col("crawl_time") > F.lit(cutoff)).collect()}
+    assert {(r.year, r.month) for r in report} == late_months
+    stored = wh.read("dws_price_daily_summary").drop("year", "month")
+    expected = jobs.summaries.daily_summary(detail).where(
+        (F.year("summary_date") * 100 + F.month("summary_date")).isin([y * 100 + m for y, m in late_months]))
+    restated = stored.where(
+        (F.year("summary_date") * 100 + F.month("summary_date")).isin([y * 100 + m for y, m in late_months]))
+    assert sorted(restated.collect(), key=repr) == sorted(expected.collect(), key=repr)
+    untouched = [d for d in before if (d.year, d.month) not in late_months]
+    now = {r.summary_date: tuple(r) for r in stored.collect()}
+    assert untouched and all(now[d] == tuple(before[d])[:-2] for d in untouched)
