@@ -27,7 +27,7 @@ TABLES = {
     # micro-batch, and continuously revised alerts.
     "dws_price_daily_stats": {"partition": ["year", "month"], "ids": None},
     "stream_price_detail": {"partition": ["batch_id"], "ids": None},
-    "ads_price_alert_live": {"partition": ["alert_date"], "ids": None},
+    "ads_price_alert_live": {"partition": ["alert_month"], "ids": None},
 }
 FORMAT = "orc"
 WRITE_OPTIONS = {"compression": "snappy", "partitionOverwriteMode": "dynamic"}

@@ -9,10 +9,13 @@ A row dated ``D`` can change the alerts of its series on ``D`` (its own) and on
    series-day;
 3. recomputes the alerts of exactly those keys from all stored rows of the
    affected series, with the batch alert operator;
-4. replaces those keys' alerts in the alert table, partitioned by date.
+4. replaces those keys' alerts in the alert table, partitioned by month
+   (alerts are sparse, so a month partition stays small and a batch rewrites
+   only a few of them).
 
-Every touched date partition also receives one marker row without an alert id,
-so a date whose alerts all disappear is still rewritten; readers drop markers.
+Every touched month partition also receives one marker row without an alert
+id, so a month whose alerts all disappear is still rewritten; readers drop
+markers.
 """
 
 from __future__ import annotations
@@ -64,16 +67,18 @@ def _revise(wh: Warehouse, batch: DataFrame, batch_id: int, now: dt.datetime) ->
     fresh = detect_alerts(history, span["lo"], span["hi"], now=now).join(
         keys, ALERT_KEY, "left_semi"
     )
-    markers = keys.select("alert_date").distinct()
-    marker_rows = markers.select(
+    month = F.year("alert_date") * 100 + F.month("alert_date")
+    months = keys.select(month.alias("alert_month")).distinct()
+    fresh = fresh.withColumn("alert_month", month)
+    marker_rows = months.select(
         *[
-            (F.col("alert_date") if c == "alert_date" else F.lit(None).cast(t)).alias(c)
+            (F.col("alert_month") if c == "alert_month" else F.lit(None).cast(t)).alias(c)
             for c, t in fresh.dtypes
         ]
     )
     revised = fresh.unionByName(marker_rows)
     if wh.exists(LIVE):
-        current = wh.read(LIVE).join(markers, "alert_date", "left_semi")
+        current = wh.read(LIVE).join(months, "alert_month", "left_semi")
         kept = (
             current.where(F.col("alert_id").isNotNull())
             .join(keys, ALERT_KEY, "left_anti")
