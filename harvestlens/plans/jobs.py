@@ -127,8 +127,13 @@ def alert_detection_job(
     ensure_checkpoint_dir(spark)
     end = start if end is None else end
     found = alerts.alerts_with_forecast(detail, forecasts, start, end, now=now)
+    found = found.withColumn("alert_month", F.year("alert_date") * 100 + F.month("alert_date"))
     new = wh.append_new(found, ALERT)
-    stored = wh.read(ALERT).where(date_between("alert_date", start, end))
+    s, e = as_date(start), as_date(end)
+    stored = wh.read(ALERT).where(
+        F.col("alert_month").between(s.year * 100 + s.month, e.year * 100 + e.month)
+        & date_between("alert_date", s, e)
+    )
     return JobResult(stored.select(*alerts.ALERT_COLUMNS), new.count())
 
 

@@ -21,7 +21,7 @@ TABLES = {
     "dws_price_daily_summary": {"partition": ["year", "month"], "ids": None},
     "dws_price_monthly_summary": {"partition": ["year"], "ids": None},
     "ads_price_trend_analysis": {"partition": ["analysis_date"], "ids": None},
-    "ads_price_alert": {"partition": ["alert_date"], "ids": ["alert_id", "alert_date"]},
+    "ads_price_alert": {"partition": ["alert_month"], "ids": ["alert_id", "alert_date"]},
     "ads_price_prediction": {"partition": ["year", "month"], "ids": ["prediction_id", "predict_date"]},
     # Kept by streaming jobs: exact daily statistics, arrived detail rows by
     # micro-batch, and continuously revised alerts.
@@ -75,9 +75,13 @@ class Warehouse:
         append changes that table.
         """
         ids = TABLES[table]["ids"]
+        parts = TABLES[table]["partition"]
         new = df
         if self.exists(table):
-            stored = self.read(table).select(*ids).distinct()
+            # An id's partition is fixed by the id itself, so only the
+            # partitions the new rows fall in need checking.
+            touched = df.select(*parts).distinct()
+            stored = self.read(table).join(touched, parts, "left_semi").select(*ids).distinct()
             new = df.join(stored, ids, "left_anti")
         new = new.checkpoint(eager=True)
         self._writer(new, table, "append").save(self.path(table))
@@ -146,7 +150,7 @@ TABLE_COLUMNS = {
     "alert_type string, current_price decimal(10,2), normal_range_min decimal(10,2), "
     "normal_range_max decimal(10,2), deviation_rate decimal(15,2), "
     "predicted_price decimal(10,2), prediction_error decimal(15,2), is_handled tinyint, "
-    "handle_time timestamp_ntz, handle_result string, alert_date date",
+    "handle_time timestamp_ntz, handle_result string, alert_date date, alert_month int",
     "ads_price_prediction": "prediction_id string, product_id string, region_id string, "
     "model_name string, model_version string, train_end_date date, predict_date date, "
     "predicted_price decimal(10,2), confidence_lower decimal(10,2), "
