@@ -7,10 +7,15 @@ digests of the operator's real output, so that runs can be compared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from harvestlens.llm import near_duplicates
+from harvestlens.llm import byte_bpe, near_duplicates, packing, token_files
 from harvestlens.llm.tables import ready
+from harvestlens.llm.tokens import read_definition
+from harvestlens.session import run_folder
 from harvestlens.sources.tables import read_table
 
 
@@ -18,3 +23,39 @@ def near_duplicate_run(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose four-word shingles overlap by 80 % or more."""
     docs = read_table(ready(spark), root, "documents")
     return near_duplicates.near_duplicate_groups(docs, width=4, similarity=80)
+
+
+def _tokenizer_file(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def byte_bpe_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every text encoded to byte-level BPE ids and decoded back."""
+    docs = read_table(ready(spark), root, "documents")
+    ranks = byte_bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken"))
+    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs, ranks), ranks)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packing_run(spark: SparkSession, root: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    docs = read_table(ready(spark), root, "documents")
+    pieces = packing.pack_documents(docs, read_definition(_tokenizer_file("byte_bpe_50k.json")), end_id=1)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def token_file_run(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written to token files in order of their ids, and read back."""
+    docs = read_table(ready(spark), root, "documents")
+    folder = run_folder(spark, "token-files")
+    index = token_files.write_token_files(docs, read_definition(_tokenizer_file("word_bpe_49k.json")), 1, folder)
+    found = token_files.read_token_files(index, folder)
+    return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
