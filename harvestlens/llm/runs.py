@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlens.llm import byte_bpe, near_duplicates, packing, token_files
+from harvestlens.llm import byte_bpe, near_duplicates, packing, sharding, token_files, warc
 from harvestlens.llm.tables import ready
 from harvestlens.llm.tokens import read_definition
 from harvestlens.session import run_folder
@@ -59,3 +59,22 @@ def token_file_run(spark: SparkSession, root: str) -> DataFrame:
     index = token_files.write_token_files(docs, read_definition(_tokenizer_file("word_bpe_49k.json")), 1, folder)
     found = token_files.read_token_files(index, folder)
     return found.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def sharding_run(spark: SparkSession, root: str) -> DataFrame:
+    """All documents in eight shards of nearly equal bytes, in order of their ids."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    docs = read_table(ready(spark), root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.contiguous_shards(docs, "doc_id", "size", 8).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def archive_run(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives and read back."""
+    folder = run_folder(ready(spark), "archives")
+    index = warc.write_archives(read_table(spark, root, "pages"), folder)
+    return warc.read_records(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

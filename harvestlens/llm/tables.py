@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harvestlens.session import configure, run_folder, ship_package
@@ -31,8 +32,11 @@ def offsets_before(df: DataFrame, part: str, size: str) -> DataFrame:
     Only one total per part reaches the final window, so its input follows the
     number of parts, not of rows.  Returns ``part`` and ``before``.
     """
-    from pyspark.sql import Window
-
     totals = df.groupBy(part).agg(F.sum(size).alias("total"))
     running = Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     return totals.select(part, F.coalesce(F.sum("total").over(running), F.lit(0)).alias("before"))
+
+
+def file_system(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri(folder if ":/" in folder else f"file://{folder}")

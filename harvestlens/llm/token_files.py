@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harvestlens.llm.tables import offsets_before, stored
+from harvestlens.llm.tables import file_system, offsets_before, stored
 from harvestlens.llm.tokens import encoder
 
 SEQUENCE, BATCH_SEQUENCES = 2048, 256
@@ -28,11 +28,6 @@ BATCH = SEQUENCE * BATCH_SEQUENCES
 INDEX = "doc_id long, shard int, file string, begin long, n_tokens long"
 
 
-def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path in it."""
-    return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
-
-
 def sequences(ids: np.ndarray) -> pa.RecordBatch:
     """Ids as equal-length sequences, the last one padded with zeros, and their mask."""
     rows = -(-len(ids) // SEQUENCE)
