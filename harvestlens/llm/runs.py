@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlens.llm import byte_bpe, near_duplicates, packing, sharding, token_files, warc
+from harvestlens.llm import byte_bpe, near_duplicates, packing, quality, sharding, token_files, toxicity, warc
 from harvestlens.llm.tables import ready
 from harvestlens.llm.tokens import read_definition
 from harvestlens.session import run_folder
@@ -78,3 +78,24 @@ def archive_run(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(ready(spark), "archives")
     index = warc.write_archives(read_table(spark, root, "pages"), folder)
     return warc.read_records(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_run(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and quality verdict of every document, learned from the quality labels."""
+    docs = read_table(ready(spark), root, "documents")
+    model = quality.train_quality_model(docs, read_table(spark, root, "labels"))
+    return quality.quality_verdicts(docs, model)
+
+
+def toxicity_run(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labels.
+
+    Documents whose id has a CRC-32 of remainder 1 by 3 are held out, so the
+    scores can be held against their labels.
+    """
+    docs = read_table(ready(spark), root, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = toxicity.train_toxicity_model(docs, read_table(spark, root, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"), "spans"
+    )
