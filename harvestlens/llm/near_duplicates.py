@@ -44,7 +44,7 @@ SLOPES = _random.integers(0, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
 SHIFTS = _random.integers(0, 2**32, BANDS * ROWS, np.uint32)
 HASHES = WordHashes()
 
-SETS = "doc_id long, n_shingles long, set_id binary, bands array<long>"
+SETS = "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>"
 
 
 def _set_of(text: str | None, width: int) -> np.ndarray:
@@ -76,8 +76,8 @@ def _describe(width: int):
                 sets.append(xxhash.xxh128_digest(found.tobytes()) if links else None)
                 bands.append(_band_keys(signature(found)) if links else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "bands"],
+                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_shingles", "set_id", "bands"],
             )
 
     return describe
@@ -140,8 +140,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     Words are runs of characters other than ASCII white space, with A-Z in
     lower case.  Returns, for every row of ``docs``: ``doc_id``,
     ``n_shingles`` (distinct shingles), ``component_id`` (the least document
-    it is connected with, itself included) and ``kept``, true for that least
-    document.
+    it is connected with, itself included), ``kept``, true for that least
+    document, and ``text_hash``, which tells rows that share an id apart.
 
     A text with fewer words than ``width`` has one shingle, all its words.  A
     null, empty or blank text has none and is connected with nothing.  A row
@@ -149,7 +149,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     Rows that repeat a ``doc_id`` are each judged by their own text.  Other
     columns of ``docs`` are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     described = stored(texts.mapInArrow(_describe(width), SETS), "shingle-sets")
     least = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     # Rows that stand for their set; the others are copies of one of them.
@@ -162,5 +162,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     sets = described.drop("bands").join(least, "set_id", "left").join(found, "first", "left")
     component = F.coalesce("component", "first", "doc_id")
     return sets.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"), "text_hash"
     )
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: int = 80) -> DataFrame:
+    """``docs`` with one document of each group that :func:`near_duplicate_groups` finds.
+
+    Of rows that repeat both id and text one stays.  Rows without ``doc_id``
+    all stay.  All columns of ``docs`` are kept.
+    """
+    gone = near_duplicate_groups(docs, width, similarity).where("not kept").select("doc_id", F.col("text_hash").alias("_hash"))
+    left = docs.withColumn("_hash", F.xxhash64("text")).join(gone.distinct(), ["doc_id", "_hash"], "left_anti")
+    lone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return left.withColumn("_lone", lone).dropDuplicates(["doc_id", "_hash", "_lone"]).select(*docs.columns)

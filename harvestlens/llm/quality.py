@@ -130,6 +130,21 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     return QualityModel(weights.astype(np.float32), *fit_line(score[held], y[held]))
 
 
+def judge(texts: pa.Array, model: QualityModel | None) -> tuple[np.ndarray, np.ndarray, list[float | None], np.ndarray]:
+    """Counts, rule failures, probabilities and final verdicts of a batch of texts."""
+    counts, quality = [], []
+    for text in texts:
+        text = text.as_py() or ""
+        data = text.encode()
+        codes = HASHES.of(data.split())
+        counts.append(text_counts(text, codes))
+        quality.append(model and model.probability(data, codes))
+    table = np.array(counts, np.int64).reshape(-1, len(COUNTS))
+    failed = (table[:, 0] < MIN_WORDS) | (100 * table[:, 4] > MAX_REPEATED_PERCENT * table[:, 0])
+    good = np.array([q is None or q >= MIN_QUALITY for q in quality], bool)
+    return table, failed, quality, ~failed & good
+
+
 def quality_verdicts(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     """Counts, rules and verdict for the whole text of every document.
 
@@ -145,24 +160,25 @@ def quality_verdicts(docs: DataFrame, model: QualityModel | None) -> DataFrame:
     other than ``doc_id`` and ``text`` are not read.
     """
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, quality = [], []
-            for text in batch["text"]:
-                text = text.as_py() or ""
-                data = text.encode()
-                codes = HASHES.of(data.split())
-                counts.append(text_counts(text, codes))
-                quality.append(model and model.probability(data, codes))
-            table = np.array(counts, np.int64).reshape(-1, len(COUNTS))
-            failed = (table[:, 0] < MIN_WORDS) | (100 * table[:, 4] > MAX_REPEATED_PERCENT * table[:, 0])
-            good = np.array([q is None or q >= MIN_QUALITY for q in quality], bool)
+            table, failed, quality, kept = judge(batch["text"], model)
             columns = [pa.array(table[:, k]) for k in range(len(COUNTS))]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], *columns, pa.array(failed), pa.array(quality, pa.float64()), pa.array(~failed & good)],
+                [batch["doc_id"], *columns, pa.array(failed), pa.array(quality, pa.float64()), pa.array(kept)],
                 ["doc_id", *COUNTS, "base_failed", "quality", "kept"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, {', '.join(f'{c} long' for c in COUNTS)}, base_failed boolean, quality double, kept boolean"
-    return docs.select("doc_id", "text").mapInArrow(judge, schema)
+    return docs.select("doc_id", "text").mapInArrow(verdicts, schema)
+
+
+def drop_low_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`quality_verdicts` keeps."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(judge(batch["text"], model)[3]))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlens.llm import byte_bpe, near_duplicates, packing, quality, sharding, token_files, toxicity, warc
+from harvestlens.llm import byte_bpe, main_text, near_duplicates, nearest, packing, quality, sharding, token_files, toxicity, warc
 from harvestlens.llm.tables import ready
 from harvestlens.llm.tokens import read_definition
 from harvestlens.session import run_folder
@@ -99,3 +99,16 @@ def toxicity_run(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"), "spans"
     )
+
+
+def main_text_run(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = read_table(ready(spark), root, "pages")
+    found = main_text.extract_main_text(pages, main_text.learn_weights(pages))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_run(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others."""
+    vectors = read_table(ready(spark), root, "embeddings")
+    return nearest.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)

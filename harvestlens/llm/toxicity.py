@@ -257,3 +257,14 @@ def score_toxicity(docs: DataFrame, model: TagModel | None) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, score double, toxic boolean, spans array<struct<begin: int, end: int, chance: double>>"
     return docs.select("doc_id", "text").mapInArrow(judge, schema)
+
+
+def drop_toxic(docs: DataFrame, model: TagModel | None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that :func:`score_toxicity` does not call toxic."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            clean = [not model or model.probability(model.tag(text.as_py() or "")[0]) < TOXIC for text in batch["text"]]
+            yield batch.filter(pa.array(clean, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
