@@ -155,7 +155,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     # Rows that stand for their set; the others are copies of one of them.
     firsts = described.join(least.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
     groups = _candidate_groups(firsts.where("bands is not null"))
-    pairs = _in_block_pairs(texts.join(groups, "doc_id"))
+    # The groups grow with the documents, so they are never broadcast.
+    pairs = _in_block_pairs(texts.join(groups.hint("merge"), "doc_id"))
     links = pairs.groupBy("group", "low", "high").applyInArrow(_compare(width, similarity), "a long, b long")
     found = connected_components(links).withColumnRenamed("node", "first")
 
