@@ -96,14 +96,29 @@ def fit_line(x: np.ndarray, y: np.ndarray, steps: int = 50) -> tuple[float, floa
     return float(found[0] / scale), float(found[1])
 
 
-def fit_weights(index: np.ndarray, value: np.ndarray, row: np.ndarray, y: np.ndarray, steps: int = 60) -> np.ndarray:
-    """Logistic regression on sparse features by Adam over all rows, both labels counting alike."""
-    share = np.where(y == 1, 0.5 / max(y.sum(), 1), 0.5 / max((1 - y).sum(), 1))
+# One batch of training rows: weight indices and values of all its n-grams, how
+# many of them each row has, each row's label and its share in the fit.
+Batch = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+def _scores(weights: np.ndarray, batch: Batch) -> tuple[np.ndarray, np.ndarray]:
+    index, value, sizes = batch[:3]
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    return np.bincount(row, weights[index] * value, len(sizes)), row
+
+
+def fit_weights(batches: list[Batch], steps: int = 60) -> np.ndarray:
+    """Logistic regression on sparse features by Adam over all rows.
+
+    Batches are gone through one by one, so memory holds one copy of the rows.
+    """
     weights, mean, square = np.zeros(2 * BUCKETS), np.zeros(2 * BUCKETS), np.zeros(2 * BUCKETS)
     for step in range(1, steps + 1):
-        score = np.bincount(row, weights[index] * value, len(y))
-        error = share * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - y)
-        slope = np.bincount(index, error[row] * value, 2 * BUCKETS) + 1e-7 * weights
+        slope = 1e-7 * weights
+        for batch in batches:
+            score, row = _scores(weights, batch)
+            error = batch[4] * (1 / (1 + np.exp(-np.clip(score, -30, 30))) - batch[3])
+            slope += np.bincount(batch[0], error[row] * batch[1], 2 * BUCKETS)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= 0.5 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return weights
@@ -121,12 +136,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING
     held = np.arange(len(y)) % 4 == 3
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
         return None
-    sizes = table["index"].combine_chunks().value_lengths().to_numpy()
-    index, value = (table[c].combine_chunks().flatten().to_numpy() for c in ("index", "value"))
-    row = np.repeat(np.arange(len(y)), sizes)
-    fit = ~held[row]
-    weights = fit_weights(index[fit], value[fit], (np.cumsum(~held) - 1)[row[fit]], y[~held])
-    score = np.bincount(row, weights[index] * value, len(y))
+    # Both labels count alike in the fit, and held-out rows not at all.
+    share = np.where(held, 0.0, np.where(y == 1, 0.5 / y[~held].sum(), 0.5 / (1 - y[~held]).sum()))
+    batches, start = [], 0
+    for part in table.to_batches():
+        rows = slice(start, start := start + len(part))
+        index, value = (part[c].flatten().to_numpy() for c in ("index", "value"))
+        batches.append((index, value, part["index"].value_lengths().to_numpy(), y[rows], share[rows]))
+    weights = fit_weights(batches)
+    score = np.concatenate([_scores(weights, batch)[0] for batch in batches])
     return QualityModel(weights.astype(np.float32), *fit_line(score[held], y[held]))
 
 
