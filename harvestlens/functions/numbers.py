@@ -21,19 +21,21 @@ def half_up(col: Column, dtype: DecimalType = PRICE) -> Column:
     """Round half away from zero to ``dtype``'s scale, once, and fix the type.
 
     Doubles are first pinned to ten decimals so that binary noise such as
-    1.00499999... rounds as the decimal 1.005 it stands for.
+    1.00499999... rounds as the decimal 1.005 it stands for.  A value too large
+    for ``dtype`` is NULL.
     """
-    return F.round(col.cast(DecimalType(38, 10)), dtype.scale).cast(dtype)
+    return F.round(col.try_cast(DecimalType(38, 10)), dtype.scale).try_cast(dtype)
 
 
 def parse_number(text: Column, dtype: DecimalType = PRICE) -> Column:
     """Parse text holding a finite ASCII decimal; anything else is NULL.
 
     Full-width digits, thousands separators, ``nan``/``inf`` and words are
-    rejected.  The value is rounded half-up to ``dtype``'s scale.
+    rejected, as are numbers too large for ``dtype``.  The value is rounded
+    half-up to ``dtype``'s scale, once.
     """
-    wide = text.try_cast(DecimalType(38, 18))
-    return F.when(text.rlike(NUMBER_PATTERN), half_up(wide, dtype))
+    rounded = F.round(text.try_cast(DecimalType(38, 18)), dtype.scale)
+    return F.when(text.rlike(NUMBER_PATTERN), rounded.try_cast(dtype))
 
 
 def safe_ratio_pct(num: Column, den: Column) -> Column:

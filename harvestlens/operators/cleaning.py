@@ -129,12 +129,13 @@ def rejected_quotes(validated: DataFrame) -> DataFrame:
 def normalize_units(quotes: DataFrame) -> DataFrame:
     """Per-jin prices doubled to per-kilogram; '公斤' relabelled without doubling.
 
-    Volumes are never converted.  Applying it twice equals applying it once.
+    Volumes are never converted, and a doubled price too large for its column is
+    NULL.  Applying it twice equals applying it once.
     """
     unit = F.col("unit")
     is_kg = unit.contains(GONGJIN)
     is_jin = ~is_kg & unit.contains(JIN)
-    cols = {f: F.when(is_jin, (F.col(f) * 2).cast(PRICE)).otherwise(F.col(f)) for f in PRICE_FIELDS}
+    cols = {f: F.when(is_jin, (F.col(f) * 2).try_cast(PRICE)).otherwise(F.col(f)) for f in PRICE_FIELDS}
     cols["unit"] = F.when(is_kg | is_jin, F.lit(KILOGRAM)).otherwise(unit)
     return quotes.withColumns(cols)
 

@@ -28,15 +28,19 @@ def reject_reason_counts(validated: DataFrame) -> DataFrame:
 def duplicate_quotes(detail: DataFrame) -> DataFrame:
     """Price ids stored more than once, with copies, distinct versions and crawl span.
 
-    Identical rows are first collapsed by grouping on every column (NULLs
-    group together), so the per-id step only sees distinct versions.
+    Versions of an id are told apart by a 64-bit hash of all columns, so only
+    the id, the hash and the crawl time are shuffled.  Hashes skip NULLs, hence
+    the places of the NULLs are hashed too.
     """
-    versions = detail.groupBy(*detail.columns).agg(F.count(F.lit(1)).alias("copies"))
+    version = F.xxhash64(*detail.columns, *[F.col(c).isNull() for c in detail.columns])
+    versions = detail.groupBy("price_id", version.alias("version")).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("crawl_time").alias("first"), F.max("crawl_time").alias("last")
+    )
     per_id = versions.groupBy("price_id").agg(
         F.sum("copies").alias("copies"),
         F.count(F.lit(1)).alias("versions"),
-        F.min("crawl_time").alias("first_crawl"),
-        F.max("crawl_time").alias("last_crawl"),
+        F.min("first").alias("first_crawl"),
+        F.max("last").alias("last_crawl"),
     )
     return per_id.where(F.col("copies") > 1).select(
         "price_id",
@@ -149,15 +153,45 @@ def page_fetch_report(pages: DataFrame) -> DataFrame:
     )
 
 
+# The crawler that fetches sites of each page layout.
+CRAWLERS = {"bulletin": "agriculture_spider", "market": "market_spider", "shop": "ecommerce_spider"}
+
+
+def crawl_log(pages: DataFrame, sites: DataFrame) -> DataFrame:
+    """One log row per stored page fetch, failed ones included.
+
+    The crawler follows from the layout of the site with the page's host,
+    enabled or not (of several, the one with the least name); it is NULL for
+    unknown hosts.  Stored pages carry no duration.
+    """
+    layouts = sites.groupBy(F.lower("host").alias("host")).agg(F.min_by("layout", "site_name").alias("layout"))
+    crawler = F.lit(None).cast("string")
+    for layout, name in CRAWLERS.items():
+        crawler = F.when(F.col("layout") == layout, F.lit(name)).otherwise(crawler)
+    status = F.col("http_status").cast("string")
+    known = pages.drop("layout").withColumn("host", F.lower(url_host(F.col("url")))).join(F.broadcast(layouts), "host", "left")
+    return known.select(
+        F.col("page_id").cast("string").alias("log_id"),
+        crawler.alias("crawler_name"),
+        "url",
+        status.alias("status"),
+        F.when(F.col("http_status") != 200, F.concat(F.lit("HTTP status "), status)).alias("error_msg"),
+        F.lit(None).cast("bigint").alias("duration"),
+        F.col("fetch_time").cast("timestamp_ntz").alias("log_time"),
+        F.to_date("fetch_time").alias("dt"),
+    )
+
+
 def successful_pages(pages: DataFrame) -> DataFrame:
     """Pages fetched with status 200 and a body."""
     return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull())
 
 
 def page_latest_fetch(pages: DataFrame) -> DataFrame:
-    """The newest successful fetch of each URL (ties to the greatest page id)."""
+    """The newest successful fetch of each URL (ties to the greatest page id).
+
+    The winners are chosen on narrow columns; only then are bodies read.
+    """
     ok = successful_pages(pages)
-    latest = ok.groupBy("url").agg(
-        F.max_by(F.struct(*ok.columns), F.struct("fetch_time", "page_id")).alias("p")
-    )
-    return latest.select(*[F.col(f"p.{c}").alias(c) for c in pages.columns])
+    latest = ok.groupBy("url").agg(F.max(F.struct("fetch_time", "page_id")).alias("p"))
+    return ok.join(latest.select("p.page_id"), "page_id", "left_semi").select(*pages.columns)

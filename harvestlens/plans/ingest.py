@@ -18,21 +18,28 @@ RAW = "ods_agri_price_raw"
 DETAIL = "dwd_agri_price_detail"
 
 
+def _land(validated: DataFrame, now: dt.datetime, landing_path: str, quarantine_path: str) -> DataFrame:
+    """Land valid quotes and quarantine the rest; returns the landed ones as a
+    reader of the landing files sees them, without what earlier runs landed."""
+    validated = validated.checkpoint(eager=True)
+    landed = cleaning.finish_valid(validated, now)
+    landing.land_quotes(landed, landing_path)
+    landing.quarantine(cleaning.rejected_quotes(validated), quarantine_path)
+    return landing.as_landed(landed)
+
+
 def ingest_quote_items(
     spark: SparkSession, raw: DataFrame, landing_path: str, quarantine_path: str, now: dt.datetime
 ) -> DataFrame:
     """Clean scraped quotes, land the valid ones by trade date and quarantine
-    the rest; returns the landed quotes read back from ``landing_path``.
+    the rest; returns the quotes that this run landed.
 
     Typed and validated quotes are written once to the shared checkpoint
     folder, so the raw strings are parsed in a single pass and both outputs
     read the typed rows.
     """
     ensure_checkpoint_dir(spark)
-    validated = cleaning.validate_quotes(cleaning.type_quotes(raw)).checkpoint(eager=True)
-    landing.land_quotes(cleaning.finish_valid(validated, now), landing_path)
-    landing.quarantine(cleaning.rejected_quotes(validated), quarantine_path)
-    return landing.read_landed(spark, landing_path)
+    return _land(cleaning.validate_quotes(cleaning.type_quotes(raw)), now, landing_path, quarantine_path)
 
 
 def process_json_dumps(
@@ -102,17 +109,14 @@ def upsert_detail(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> DataF
     batch = batch.select(*cleaning.DETAIL_COLUMNS).withColumns(
         {"year": F.year("trade_date"), "month": F.month("trade_date")}
     )
-    merged = batch
-    if wh.exists(DETAIL):
-        stored = wh.read(DETAIL)
-        ids = batch.select("price_id").distinct()
-        earlier = stored.join(ids, "price_id", "left_semi").select("year", "month")
-        touched = batch.select("year", "month").unionByName(earlier).distinct()
-        current = stored.join(touched, ["year", "month"], "left_semi")
-        merged = current.select(*batch.columns).unionByName(batch)
-    merged = latest_per_price_id(merged.drop("year", "month"))
+    stored = wh.read(DETAIL)
+    ids = batch.select("price_id").distinct()
+    earlier = stored.join(ids, "price_id", "left_semi").select("year", "month")
+    touched = batch.select("year", "month").unionByName(earlier).distinct().checkpoint(eager=True)
+    current = stored.join(touched, ["year", "month"], "left_semi")
+    merged = latest_per_price_id(current.select(*batch.columns).unionByName(batch).drop("year", "month"))
     merged = merged.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")})
-    wh.replace_partitions(merged.checkpoint(eager=True), DETAIL)
+    wh.replace_partitions(merged.checkpoint(eager=True), DETAIL, touched)
     return wh.read(DETAIL).select(*cleaning.DETAIL_COLUMNS)
 
 
@@ -123,16 +127,14 @@ SHOP_KEPT = [
 ]
 
 
-def _typed_page_quotes(pages: DataFrame, as_of: dt.date) -> DataFrame:
-    """Typed raw quotes from price-list and shop pages, crawled at fetch time.
+def _typed_page_quotes(parsed: DataFrame, as_of: dt.date) -> DataFrame:
+    """Typed raw quotes from parsed price-list and shop pages, crawled at fetch time.
 
     List records are typed by the scraped-quote rules; shop quotes keep the
     prices typed at extraction and carry ``as_of`` as their trade date.
     """
-    fetched = pages.select("page_id", F.col("fetch_time").alias("page_fetch_time"))
-    lists = extraction.extract_price_lists(pages)
+    lists = extraction.price_list_quotes(parsed, "fetch_time")
     raw = lists.select(
-        "page_id",
         *[
             (F.coalesce(F.col(f), F.lit("")) if f in lists.columns else F.lit("")).alias(f)
             for f in cleaning.QUOTE_FIELDS
@@ -140,11 +142,12 @@ def _typed_page_quotes(pages: DataFrame, as_of: dt.date) -> DataFrame:
         ],
         "source",
         "source_url",
+        "fetch_time",
     )
+    fetched = F.col("fetch_time").cast("timestamp_ntz")
     typed_lists = raw.select(
-        "page_id", *[c.alias(f) for f, c in cleaning.type_columns().items()]
+        *[(fetched if f == "crawl_time" else c).alias(f) for f, c in cleaning.type_columns().items()]
     )
-    shops = extraction.extract_shop_prices(pages, as_of)
     shop_cols = {f: F.lit("") for f in cleaning.QUOTE_FIELDS}
     shop_cols.update({f: F.lit(None).cast(PRICE) for f in cleaning.PRICE_FIELDS})
     shop_cols.update({f: F.col(f) for f in SHOP_KEPT})
@@ -153,16 +156,11 @@ def _typed_page_quotes(pages: DataFrame, as_of: dt.date) -> DataFrame:
             "latitude": F.lit(0).cast(COORD),
             "longitude": F.lit(0).cast(COORD),
             "trade_date": F.date_format("trade_date", "yyyy-MM-dd"),
-            "crawl_time": F.lit(None).cast("timestamp_ntz"),
+            "crawl_time": fetched,
         }
     )
-    typed_shops = shops.select(
-        "page_id", *[shop_cols[f].alias(f) for f in cleaning.QUOTE_FIELDS]
-    )
-    both = typed_lists.unionByName(typed_shops)
-    return both.join(fetched, "page_id").withColumn("crawl_time", F.col("page_fetch_time")).select(
-        *cleaning.QUOTE_FIELDS
-    )
+    shops = extraction.shop_quotes(parsed, as_of, "fetch_time")
+    return typed_lists.unionByName(shops.select(*[shop_cols[f].alias(f) for f in cleaning.QUOTE_FIELDS]))
 
 
 def ingest_price_pages(
@@ -177,12 +175,14 @@ def ingest_price_pages(
 ) -> DataFrame:
     """Crawl ingest from stored pages: extract quotes from bulletin, market and
     shop pages, clean and land them like scraped quotes, and store the new
-    follow-up links; returns the landed quotes read back."""
+    follow-up links; returns the quotes that this run landed.
+
+    Each page is parsed once, and what it yields is written to the shared
+    checkpoint folder for the quotes and the links.
+    """
     ensure_checkpoint_dir(spark)
-    typed = _typed_page_quotes(pages, as_of)
-    validated = cleaning.validate_quotes(typed).checkpoint(eager=True)
-    landing.land_quotes(cleaning.finish_valid(validated, now), landing_path)
-    landing.quarantine(cleaning.rejected_quotes(validated), quarantine_path)
+    parsed = extraction.parse_pages(pages, carry=("fetch_time",)).checkpoint(eager=True)
+    validated = cleaning.validate_quotes(_typed_page_quotes(parsed, as_of))
     if links_path:
-        extraction.extract_crawl_links(pages, sites).write.mode("append").parquet(links_path)
-    return landing.read_landed(spark, landing_path)
+        extraction.new_links(parsed, pages, sites).write.mode("append").parquet(links_path)
+    return _land(validated, now, landing_path, quarantine_path)

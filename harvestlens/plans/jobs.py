@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlens.operators import alerts, forecast, summaries, trends
+from harvestlens.operators import alerts, forecast, monitoring, summaries, trends
 from harvestlens.operators.detail import restate_touched_months
 from harvestlens.sources.tables import DateLike, as_date, date_between
 from harvestlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
@@ -24,6 +24,7 @@ MONTHLY = "dws_price_monthly_summary"
 TREND = "ads_price_trend_analysis"
 ALERT = "ads_price_alert"
 PREDICTION = "ads_price_prediction"
+CRAWL_LOG = "ods_crawler_log"
 
 
 @dataclass
@@ -47,6 +48,12 @@ def _with_month(df: DataFrame, col: str) -> DataFrame:
     return df.withColumns({"year": F.year(col), "month": F.month(col)})
 
 
+def _days(spark: SparkSession, start: DateLike, end: DateLike) -> DataFrame:
+    """Every ``day`` from ``start`` to ``end``."""
+    span = F.sequence(F.lit(as_date(start)), F.lit(as_date(end)))
+    return spark.range(1).select(F.explode(span).alias("day"))
+
+
 def daily_summary_job(
     spark: SparkSession, detail: DataFrame, wh: Warehouse, start: DateLike, end: DateLike
 ) -> JobResult:
@@ -54,7 +61,7 @@ def daily_summary_job(
     and replace those month partitions; other months stay as stored."""
     first, last = month_span(start, end)
     daily = _with_month(summaries.daily_summary(detail, first, last), "summary_date")
-    wh.replace_partitions(daily, DAILY)
+    wh.replace_partitions(daily, DAILY, _with_month(_days(spark, first, last), "day"))
     stored = wh.read(DAILY).where(date_between("summary_date", first, last))
     return JobResult(stored.drop("year", "month"))
 
@@ -62,11 +69,15 @@ def daily_summary_job(
 def restate_job(spark: SparkSession, detail: DataFrame, wh: Warehouse, cutoff: dt.datetime) -> JobResult:
     """Recompute the daily partitions of exactly the months holding rows
     crawled after ``cutoff`` (late or recrawled quotes)."""
-    months = restate_touched_months(detail, cutoff).select("year", "month")
-    rows = _with_month(detail, "trade_date").join(months, ["year", "month"], "left_semi")
+    ensure_checkpoint_dir(spark)
+    touched = restate_touched_months(detail, cutoff).checkpoint(eager=True)
+    dated = detail if {"year", "month"} <= set(detail.columns) else _with_month(detail, "trade_date")
+    # Months are few; as literals they prune a stored table's partitions.
+    months = [row.year * 100 + row.month for row in touched.collect()]
+    rows = dated.where((F.col("year") * 100 + F.col("month")).isin(months))
     daily = _with_month(summaries.daily_summary(rows), "summary_date")
-    wh.replace_partitions(daily, DAILY)
-    return JobResult(restate_touched_months(detail, cutoff))
+    wh.replace_partitions(daily, DAILY, touched)
+    return JobResult(touched)
 
 
 def monthly_summary_job(
@@ -92,9 +103,12 @@ def monthly_summary_job(
     monthly = summaries.monthly_summary(daily, year, month).withColumn(
         "year", F.col("summary_year")
     )
-    touched = monthly.select("year", "summary_month")
+    if year is None or month is None:
+        wh.replace_partitions(monthly, MONTHLY, wh.read(MONTHLY).select("year"))
+        return JobResult(wh.read(MONTHLY).select(*monthly.columns).drop("year"))
+    touched = spark.createDataFrame([(year, month)], "year int, summary_month int")
     wh.replace_rows(monthly, MONTHLY, ["year", "summary_month"], touched)
-    stored = wh.read(MONTHLY).join(touched.distinct(), ["year", "summary_month"], "left_semi")
+    stored = wh.read(MONTHLY).where((F.col("year") == year) & (F.col("summary_month") == month))
     return JobResult(stored.select(*monthly.columns).drop("year"))
 
 
@@ -107,7 +121,7 @@ def trend_analysis_job(
     """
     end = start if end is None else end
     signals = trends.trend_signals(trends.moving_average_frames(detail, start, end))
-    wh.replace_partitions(signals, TREND)
+    wh.replace_partitions(signals, TREND, _days(spark, start, end).withColumnRenamed("day", "analysis_date"))
     stored = wh.read(TREND).where(date_between("analysis_date", start, end))
     return JobResult(stored.select(*signals.columns))
 
@@ -174,22 +188,30 @@ def forecast_job(
     return JobResult(stored.select(*records.columns), None, forecast.failed_series(fitted))
 
 
+def crawl_log_job(spark: SparkSession, pages: DataFrame, sites: DataFrame, wh: Warehouse) -> JobResult:
+    """Append page fetches that are not logged yet to the crawl log, by date."""
+    ensure_checkpoint_dir(spark)
+    new = wh.append_new(monitoring.crawl_log(pages, sites), CRAWL_LOG)
+    return JobResult(wh.read(CRAWL_LOG), new.count())
+
+
 CHANGES = "dwd_price_change_detail"
 
 
 def price_changes_job(
-    spark: SparkSession, detail: DataFrame, wh: Warehouse, start: DateLike, end: DateLike
+    spark: SparkSession, wh: Warehouse, start: DateLike, end: DateLike
 ) -> JobResult:
     """Store day-over-day changes of the months ``[start, end]`` touches,
     replacing those month partitions of the change table.
 
     A series' previous priced day may lie in any earlier month, so changes are
-    computed over the daily summary of all dates up to the last touched day
-    (one row per series and date) and then cut to the touched months.
+    computed over the stored daily summary up to the last touched day (one row
+    per series and date) and then cut to the touched months.  The daily summary
+    job runs first.
     """
     first, last = month_span(start, end)
-    daily = summaries.daily_summary(detail, None, last)
+    daily = wh.read(DAILY).where(date_between("summary_date", None, last)).drop("year", "month")
     changes = summaries.price_changes(daily).where(date_between("trade_date", first, last))
-    wh.replace_partitions(_with_month(changes, "trade_date"), CHANGES)
+    wh.replace_partitions(_with_month(changes, "trade_date"), CHANGES, _with_month(_days(spark, first, last), "day"))
     stored = wh.read(CHANGES).where(date_between("trade_date", first, last))
     return JobResult(stored.select(*changes.columns))

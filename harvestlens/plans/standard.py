@@ -28,7 +28,7 @@ from harvestlens.operators import (
 from harvestlens.operators import detail as detail_ops
 from harvestlens.operators import extraction, forecast
 from harvestlens.plans import ingest, jobs
-from harvestlens.session import run_folder, ship_package, spread_if_narrow
+from harvestlens.session import run_folder, ship_package
 from harvestlens.sources import broker, exports
 from harvestlens.sources.warehouse import Warehouse, ensure_checkpoint_dir
 from harvestlens.sources.tables import read_table, scan_prices
@@ -191,9 +191,9 @@ def price_report_run(spark: SparkSession, root: str) -> DataFrame:
 
 def top_price_movers_run(spark: SparkSession, root: str) -> DataFrame:
     """Top 10 risers per region in the table's last month."""
-    monthly = summaries.monthly_summary(
-        summaries.daily_summary(_detail(spark, root)), MOVERS_YEAR, MOVERS_MONTH
-    )
+    first = dt.date(MOVERS_YEAR, MOVERS_MONTH, 1)
+    daily = summaries.daily_summary(_detail(spark, root), *jobs.month_span(first, first))
+    monthly = summaries.monthly_summary(daily, MOVERS_YEAR, MOVERS_MONTH)
     return reports.top_price_movers(monthly, MOVERS_YEAR, MOVERS_MONTH, 10)
 
 
@@ -286,11 +286,11 @@ def forecast_accuracy_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _quotes(spark: SparkSession, root: str) -> DataFrame:
-    return spread_if_narrow(read_table(spark, root, "quote_items"))
+    return read_table(spark, root, "quote_items")
 
 
 def _dumps(spark: SparkSession, root: str) -> DataFrame:
-    return spread_if_narrow(read_table(spark, root, "dump_records"))
+    return read_table(spark, root, "dump_records")
 
 
 def type_quotes_run(spark: SparkSession, root: str) -> DataFrame:
@@ -567,7 +567,8 @@ def forecast_holdout_run(spark: SparkSession, root: str) -> DataFrame:
 def price_changes_job_run(spark: SparkSession, root: str) -> DataFrame:
     """Day-over-day changes of every month stored in a fresh change table."""
     wh = _warehouse(spark, "price_changes_job")
-    return jobs.price_changes_job(spark, _detail(spark, root), wh, FIRST_DAY, LAST_DAY).rows
+    jobs.daily_summary_job(spark, _detail(spark, root), wh, FIRST_DAY, LAST_DAY)
+    return jobs.price_changes_job(spark, wh, FIRST_DAY, LAST_DAY).rows
 
 
 def market_price_dispersion_run(spark: SparkSession, root: str) -> DataFrame:
@@ -584,3 +585,9 @@ def alert_action_history_run(spark: SparkSession, root: str) -> DataFrame:
 def weekly_price_index_run(spark: SparkSession, root: str) -> DataFrame:
     """Chained weekly price index of every region over the whole table."""
     return reports.weekly_price_index(summaries.daily_summary(_detail(spark, root)))
+
+
+def crawl_log_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored page fetch recorded in a fresh crawl log."""
+    wh = _warehouse(spark, "crawl_log_job")
+    return jobs.crawl_log_job(spark, _pages(spark, root), read_table(spark, root, "source_sites"), wh).rows

@@ -105,23 +105,3 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)
-
-
-def python_parallelism(spark: SparkSession) -> int:
-    """Partitions for a Python-heavy stage: twice the cluster's task slots.
-
-    Parsing pages or fitting models costs far more per byte than the shuffle
-    that spreads them, and adaptive execution would otherwise merge the small
-    (in bytes) input into a few partitions, leaving most cores idle.
-    """
-    return max(2 * spark.sparkContext.defaultParallelism, 2)
-
-
-def spread_if_narrow(df):
-    """Round-robin a DataFrame over the cluster when it has fewer partitions
-    than task slots (a single small file, say).  A wide input is returned as
-    is, so on large tables this adds no shuffle."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

@@ -1,8 +1,9 @@
 """The layered price warehouse: partitioned ORC tables under one folder.
 
 Tables are written with Spark's dynamic partition overwrite, so a job replaces
-exactly the partitions its output touches and leaves every other partition as
-it was.  Append-style tables (alerts, forecasts) skip rows whose ids are
+exactly the partitions it names or writes rows to and leaves every other one as
+it was.  As that overwrite passes over partitions without rows, a replaced
+partition also gets one row without a key, which readers skip.  Append-style tables (alerts, forecasts) skip rows whose ids are
 already stored, so rerunning a job adds nothing.
 """
 
@@ -13,21 +14,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Table layouts: partition columns and row identity for idempotent appends.
+# Table layouts: partition columns, a column that every row has, and row
+# identity for idempotent appends.
 TABLES = {
-    "ods_agri_price_raw": {"partition": ["dt"], "ids": None},
-    "dwd_agri_price_detail": {"partition": ["year", "month"], "ids": ["price_id"]},
-    "dwd_price_change_detail": {"partition": ["year", "month"], "ids": ["change_id"]},
-    "dws_price_daily_summary": {"partition": ["year", "month"], "ids": None},
-    "dws_price_monthly_summary": {"partition": ["year"], "ids": None},
-    "ads_price_trend_analysis": {"partition": ["analysis_date"], "ids": None},
-    "ads_price_alert": {"partition": ["alert_month"], "ids": ["alert_id", "alert_date"]},
-    "ads_price_prediction": {"partition": ["year", "month"], "ids": ["prediction_id", "predict_date"]},
+    "ods_agri_price_raw": {"partition": ["dt"], "key": "raw_data", "ids": None},
+    "ods_crawler_log": {"partition": ["dt"], "key": "log_id", "ids": ["log_id"]},
+    "dwd_agri_price_detail": {"partition": ["year", "month"], "key": "price_id", "ids": ["price_id"]},
+    "dwd_price_change_detail": {"partition": ["year", "month"], "key": "change_id", "ids": ["change_id"]},
+    "dws_price_daily_summary": {"partition": ["year", "month"], "key": "product_id", "ids": None},
+    "dws_price_monthly_summary": {"partition": ["year"], "key": "product_id", "ids": None},
+    "ads_price_trend_analysis": {"partition": ["analysis_date"], "key": "product_id", "ids": None},
+    "ads_price_alert": {"partition": ["alert_month"], "key": "alert_id", "ids": ["alert_id", "alert_date"]},
+    "ads_price_prediction": {"partition": ["year", "month"], "key": "prediction_id", "ids": ["prediction_id", "predict_date"]},
     # Kept by streaming jobs: exact daily statistics, arrived detail rows by
     # micro-batch, and continuously revised alerts.
-    "dws_price_daily_stats": {"partition": ["year", "month"], "ids": None},
-    "stream_price_detail": {"partition": ["batch_id"], "ids": None},
-    "ads_price_alert_live": {"partition": ["alert_month"], "ids": None},
+    "dws_price_daily_stats": {"partition": ["year", "month"], "key": "product_id", "ids": None},
+    "stream_price_detail": {"partition": ["trade_month", "batch_id"], "key": "price_id", "ids": None},
+    "ads_price_alert_live": {"partition": ["alert_month"], "key": "alert_id", "ids": None},
 }
 FORMAT = "orc"
 WRITE_OPTIONS = {"compression": "snappy", "partitionOverwriteMode": "dynamic"}
@@ -50,8 +53,14 @@ class Warehouse:
         return p.getFileSystem(conf).exists(p)
 
     def read(self, table: str) -> DataFrame:
-        """The stored table, partition columns included."""
-        return self.spark.read.format(FORMAT).load(self.path(table))
+        """The stored table, partition columns included; a declared table that was
+        never written is empty."""
+        columns, reader = TABLE_COLUMNS.get(table), self.spark.read.format(FORMAT)
+        if columns:
+            if not self.exists(table):
+                return self.spark.createDataFrame([], columns)
+            reader = reader.schema(columns)
+        return reader.load(self.path(table)).where(F.col(TABLES[table]["key"]).isNotNull())
 
     def _writer(self, df: DataFrame, table: str, mode: str):
         """A writer for ``table``.  Rows are rebalanced on the partition columns
@@ -63,8 +72,18 @@ class Warehouse:
         w = df.write.mode(mode).format(FORMAT).options(**WRITE_OPTIONS)
         return w.partitionBy(*parts) if parts else w
 
-    def replace_partitions(self, df: DataFrame, table: str) -> None:
-        """Replace the partitions present in ``df``; others stay untouched."""
+    def replace_partitions(self, df: DataFrame, table: str, touched: DataFrame | None = None) -> None:
+        """Replace the partitions that ``touched`` names or ``df`` has rows for.
+
+        A touched partition without new rows ends up empty; others stay as
+        stored.
+        """
+        if touched is not None:
+            parts = TABLES[table]["partition"]
+            named = touched.select(*parts).distinct()
+            df = df.unionByName(
+                named.select(*[(F.col(c) if c in parts else F.lit(None)).cast(t).alias(c) for c, t in df.dtypes])
+            )
         self._writer(df, table, "overwrite").save(self.path(table))
 
     def append_new(self, df: DataFrame, table: str) -> DataFrame:
@@ -102,7 +121,7 @@ class Warehouse:
             )
             kept = current.join(touched.select(*keys).distinct(), keys, "left_anti")
             merged = kept.select(*df.columns).unionByName(df)
-        self.replace_partitions(merged.checkpoint(eager=True), table)
+        self.replace_partitions(merged.checkpoint(eager=True), table, touched)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -114,15 +133,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(os.path.join(shared_dir(spark), "harvestlens", "checkpoints"))
 
 
-def partition_values(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Distinct partition values of a frame."""
-    return df.select(*[F.col(c) for c in cols]).distinct()
-
-
 # Column declarations of the stored tables (partition columns last).
 TABLE_COLUMNS = {
     "ods_agri_price_raw": "raw_data string, crawl_time timestamp_ntz, source string, "
     "data_version string, status string, dt date",
+    "ods_crawler_log": "log_id string, crawler_name string, url string, status string, "
+    "error_msg string, duration bigint, log_time timestamp_ntz, dt date",
     "dwd_agri_price_detail": "price_id string, product_id string, product_name string, "
     "category_id string, market_id string, market_name string, region_id string, "
     "region_name string, avg_price decimal(10,2), wholesale_price decimal(10,2), "
@@ -167,7 +183,7 @@ def register_warehouse(spark: SparkSession, root: str, database: str = "price_wa
     Returns one row per table: name, location, partition columns and the
     number of partitions found.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{root.rstrip('/')}/{database}.db'")
     wh = Warehouse(spark, root)
     rows = []
     for table, columns in TABLE_COLUMNS.items():

@@ -3,12 +3,13 @@
 A row dated ``D`` can change the alerts of its series on ``D`` (its own) and on
 ``D+1 .. D+30`` (their history).  Each micro-batch:
 
-1. stores its rows under its batch id (overwriting that partition, so a
-   re-executed batch stores them once);
+1. stores its rows by trade month and batch id (overwriting those partitions,
+   so a re-executed batch stores them once);
 2. lists the affected ``(series, date)`` keys, at most 31 per arrived
    series-day;
-3. recomputes the alerts of exactly those keys from all stored rows of the
-   affected series, with the batch alert operator;
+3. recomputes the alerts of exactly those keys with the batch alert operator,
+   from the affected series' stored rows of the affected months and of the 30
+   days before them;
 4. replaces those keys' alerts in the alert table, partitioned by month
    (alerts are sparse, so a month partition stays small and a batch rewrites
    only a few of them).
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,6 +36,11 @@ LIVE = "ads_price_alert_live"
 ALERT_KEY = [*SERIES, "alert_date"]
 
 
+def _month(date: str | Column) -> Column:
+    """A date's year and month as one number, such as 202501."""
+    return F.year(date) * 100 + F.month(date)
+
+
 def affected_keys(batch: DataFrame) -> DataFrame:
     """Series and dates whose alerts rows of ``batch`` can change."""
     days = batch.select(*SERIES, "trade_date").distinct()
@@ -56,18 +62,24 @@ def revise_alerts(wh: Warehouse, batch: DataFrame, batch_id: int, now: dt.dateti
 
 
 def _revise(wh: Warehouse, batch: DataFrame, batch_id: int, now: dt.datetime) -> None:
-    wh.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), DETAIL)
+    trade_month = _month("trade_date").alias("trade_month")
+    wh.replace_partitions(batch.select("*", trade_month, F.lit(batch_id).alias("batch_id")), DETAIL)
     keys = affected_keys(batch)
     span = keys.agg(F.min("alert_date").alias("lo"), F.max("alert_date").alias("hi")).first()
     if span is None or span["lo"] is None:
         return
-    stored = wh.read(DETAIL).drop("batch_id")
+    reach = keys.select(_month("alert_date").alias("m")).union(
+        keys.select(_month(F.date_sub("alert_date", HISTORY_DAYS)))
+    )
+    # Months are few; as literals they prune the stored partitions.
+    months_read = [row.m for row in reach.distinct().collect()]
+    stored = wh.read(DETAIL).where(F.col("trade_month").isin(months_read)).drop("trade_month", "batch_id")
     series = keys.select(*SERIES).distinct()
     history = stored.join(series, SERIES, "left_semi")
     fresh = detect_alerts(history, span["lo"], span["hi"], now=now).join(
         keys, ALERT_KEY, "left_semi"
     )
-    month = F.year("alert_date") * 100 + F.month("alert_date")
+    month = _month("alert_date")
     months = keys.select(month.alias("alert_month")).distinct()
     fresh = fresh.withColumn("alert_month", month)
     marker_rows = months.select(

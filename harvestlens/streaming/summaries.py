@@ -29,8 +29,12 @@ def start_daily_summary_stream(
     stats = daily_stats(detail)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")})
-        wh.replace_rows(rows, STATS, DAY_KEY, rows.select(*DAY_KEY, "year", "month"))
+        # Persisted, so that the state behind the batch is evaluated once.
+        rows = batch.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")}).persist()
+        try:
+            wh.replace_rows(rows, STATS, DAY_KEY, rows.select(*DAY_KEY, "year", "month"))
+        finally:
+            rows.unpersist()
 
     return (
         stats.writeStream.outputMode("update")

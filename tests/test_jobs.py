@@ -97,3 +97,35 @@ def test_restatement_recomputes_exactly_the_months_with_new_rows(spark):
     untouched = [d for d in before if (d.year, d.month) not in late_months]
     now = {r.summary_date: tuple(r) for r in stored.collect()}
     assert untouched and all(now[d] == tuple(before[d])[:-2] for d in untouched)
+
+
+def test_jobs_accept_an_empty_day(spark):
+    wh, none = _wh(spark), _detail(spark).where("false")
+    empty_fc = spark.createDataFrame([], "prediction_id string, product_id string, region_id string, "
+                                         "predict_date date, predicted_price decimal(10,2), prediction_time timestamp_ntz")
+    day = dt.date(2025, 1, 5)
+    assert jobs.daily_summary_job(spark, none, wh, day, day).rows.count() == 0
+    assert jobs.monthly_summary_job(spark, none, wh, 2025, 1).rows.count() == 0
+    assert jobs.trend_analysis_job(spark, none, wh, day).rows.count() == 0
+    assert jobs.price_changes_job(spark, wh, day, day).rows.count() == 0
+    assert jobs.alert_backfill_job(spark, none, empty_fc, wh, day, now=NOW).count == 0
+    assert jobs.forecast_job(spark, none, wh, now=NOW).rows.count() == 0
+
+
+def test_partitions_that_lost_their_rows_are_emptied(spark):
+    wh, detail = _wh(spark), _detail(spark)
+    jan, feb = dt.date(2025, 1, 1), dt.date(2025, 2, 28)
+    left = detail.where(F.month("trade_date") != 2)
+    jobs.daily_summary_job(spark, detail, wh, jan, feb)
+    jobs.monthly_summary_job(spark, detail, wh)
+    assert {r.summary_date.month for r in jobs.daily_summary_job(spark, left, wh, jan, feb).rows.collect()} == {1}
+    jobs.monthly_summary_job(spark, left, wh, 2025, 2)
+    assert 2 not in {r.summary_month for r in wh.read("dws_price_monthly_summary").collect()}
+    jobs.trend_analysis_job(spark, detail, wh, feb)
+    assert jobs.trend_analysis_job(spark, left, wh, feb).rows.count() == 0
+
+
+def test_forecasts_are_stored_once(spark):
+    wh, detail = _wh(spark), _detail(spark)
+    first = jobs.forecast_job(spark, detail, wh, now=NOW).rows.count()
+    assert first == jobs.forecast_job(spark, detail, wh, now=NOW).rows.count() == 7
