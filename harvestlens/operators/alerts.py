@@ -66,21 +66,28 @@ def history_stats(detail: DataFrame, start: DateLike = None, end: DateLike = Non
     Reads only the dates the range needs; the window runs over one row per
     series and date.
     """
+    hist = _days_with_history(_history_days(detail, start, end))
+    return hist.where(date_between("trade_date", start, end)).select(*SERIES, "trade_date", "hn", "hs", "hq")
+
+
+def _history_days(detail: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
     rows = restrict_dates(detail, _history_from(start), end)
-    days = daily_stats(rows.select(*SERIES, "trade_date", "avg_price", "trade_volume"))
+    return daily_stats(rows.select(*SERIES, "trade_date", "avg_price", "trade_volume"))
+
+
+def _days_with_history(days: DataFrame) -> DataFrame:
     w = (
         Window.partitionBy(*SERIES)
         .orderBy(F.unix_date("trade_date"))
         .rangeBetween(-HISTORY_DAYS, -1)
     )
-    hist = days.select(
-        *SERIES,
-        "trade_date",
-        F.coalesce(F.sum("n").over(w), F.lit(0)).alias("hn"),
-        F.sum("s").over(w).alias("hs"),
-        F.sum("q").over(w).alias("hq"),
+    return days.withColumns(
+        {
+            "hn": F.coalesce(F.sum("n").over(w), F.lit(0)),
+            "hs": F.sum("s").over(w),
+            "hq": F.sum("q").over(w),
+        }
     )
-    return hist.where(date_between("trade_date", start, end))
 
 
 def _bounds(hn: Column, hs: Column, hq: Column) -> tuple[Column, Column, Column]:
@@ -109,14 +116,14 @@ def normal_range(detail: DataFrame, start: DateLike = None, end: DateLike = None
     )
 
 
-def newest_forecasts(forecasts: DataFrame) -> DataFrame:
-    """The newest stored forecast per series and predict date.
+def newest_forecasts(forecasts: DataFrame, *keys: str) -> DataFrame:
+    """The newest stored forecast per series, predict date and further ``keys``.
 
     Newest means greatest ``prediction_time``, then ``prediction_id``, then
     ``predicted_price``, so appended daily runs never multiply quotes.
     """
     order = F.struct("prediction_time", "prediction_id", "predicted_price")
-    return forecasts.groupBy(*SERIES, "predict_date").agg(
+    return forecasts.groupBy(*SERIES, *keys, "predict_date").agg(
         F.max_by("predicted_price", order).alias("forecast_price")
     )
 
@@ -265,3 +272,42 @@ def alert_counts(
     return alerts.groupBy("alert_date", "alert_level", "alert_type").agg(
         F.count(F.lit(1)).alias("alerts")
     )
+
+
+def forecast_warnings(
+    forecasts: DataFrame, detail: DataFrame, start: DateLike = None, end: DateLike = None
+) -> DataFrame:
+    """Forecasts for coming days that stray at least 15 % from recent prices.
+
+    Takes the forecasts made on each date of ``[start, end]`` for that date or
+    later, the newest of each day per series and predict date, and grades them
+    like alerts against the series' prices of the 30 days before the run.
+
+    Run dates join the series' daily statistics as days without prices, so one
+    window gives the history of days with and without quotes.
+    """
+    made = forecasts.withColumn("run_date", F.to_date("prediction_time")).where(
+        date_between("run_date", start, end) & (F.col("predict_date") >= F.col("run_date"))
+    )
+    newest = newest_forecasts(made.dropna(subset=SERIES), "run_date")
+    days = _history_days(detail, start, end).select(*SERIES, "trade_date", "n", "s", "q")
+    runs = newest.select(*SERIES, F.col("run_date").alias("trade_date")).distinct()
+    blank = {c: F.lit(None).cast(days.schema[c].dataType) for c in ("n", "s", "q")}
+    both = days.withColumn("is_run", F.lit(False)).unionByName(runs.withColumns({**blank, "is_run": F.lit(True)}))
+    hist = _days_with_history(both).where("is_run").withColumnRenamed("trade_date", "run_date")
+    hn, hs, hq, p = F.col("hn"), F.col("hs"), F.col("hq"), F.col("forecast_price")
+    return (
+        newest.join(hist.select(*SERIES, "run_date", "hn", "hs", "hq"), [*SERIES, "run_date"])
+        .withColumn("alert_level", _grade(p, hn, hs))
+        .where(F.col("alert_level").isNotNull())
+        .select(
+            *SERIES,
+            "run_date",
+            "predict_date",
+            p.cast(PRICE).alias("predicted_price"),
+            half_up(mean_of(hs, hn)).alias("hist_mean"),
+            half_up(F.abs(p * hn - hs) * 100 / hs, PCT).alias("deviation_rate"),
+            "alert_level",
+            _alert_type(p, hn, hs, hq).alias("alert_type"),
+        )
+    )

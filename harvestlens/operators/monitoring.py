@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.functions.text import url_host
+from harvestlens.operators.cleaning import finish_valid, price_id_of
 from harvestlens.operators.summaries import SERIES, daily_stats, mean_of
 from harvestlens.functions.numbers import half_up
 from harvestlens.sources.tables import DateLike, as_date, date_between
@@ -25,6 +26,36 @@ def reject_reason_counts(validated: DataFrame) -> DataFrame:
     )
 
 
+def audit_quote_load(validated: DataFrame, now: dt.datetime) -> DataFrame:
+    """What became of every scraped quote, per source and crawl day.
+
+    ``scraped`` quotes are ``rejected``, ``stored`` as the detail row of their
+    price id, or ``superseded`` by a later crawl of it; the three always add
+    up.  A quote without a crawl time counts as crawled at ``now``.
+    """
+    crawled = F.coalesce(F.col("crawl_time"), F.lit(now).cast("timestamp_ntz"))
+    day = ["source", "crawl_date"]
+    scraped = validated.groupBy("source", F.to_date(crawled).alias("crawl_date")).agg(
+        F.count(F.lit(1)).alias("scraped"), F.count("reject_reason").alias("rejected")
+    )
+    kept = (
+        finish_valid(validated, now)
+        .groupBy(price_id_of(F.col("trade_date")).alias("price_id"))
+        .agg(F.max(F.struct("crawl_time", "source")).alias("last"))
+    )
+    stored = kept.groupBy("last.source", F.to_date("last.crawl_time").alias("crawl_date")).agg(
+        F.count(F.lit(1)).alias("kept")
+    )
+    number = F.coalesce("kept", F.lit(0))
+    return scraped.join(stored, day, "left").select(
+        *day,
+        "scraped",
+        "rejected",
+        (F.col("scraped") - F.col("rejected") - number).alias("superseded"),
+        number.alias("stored"),
+    )
+
+
 def duplicate_quotes(detail: DataFrame) -> DataFrame:
     """Price ids stored more than once, with copies, distinct versions and crawl span.
 

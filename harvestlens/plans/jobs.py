@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harvestlens.operators import alerts, forecast, monitoring, summaries, trends
@@ -215,3 +215,46 @@ def price_changes_job(
     wh.replace_partitions(_with_month(changes, "trade_date"), CHANGES, _with_month(_days(spark, first, last), "day"))
     stored = wh.read(CHANGES).where(date_between("trade_date", first, last))
     return JobResult(stored.select(*changes.columns))
+
+
+def history_backfill_job(
+    spark: SparkSession,
+    detail: DataFrame,
+    forecasts: DataFrame,
+    wh: Warehouse,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+    *,
+    now: dt.datetime,
+) -> JobResult:
+    """First load of the daily, monthly, trend and alert tables for a date range.
+
+    Leaves what the single jobs would leave when run for every date from
+    ``start`` to ``end`` (by default all trade dates), each table in one plan.
+    Monthly rows are built from the daily rows just stored.  Returns the number
+    of stored rows per table, year and month.
+    """
+    ensure_checkpoint_dir(spark)
+    if start is None or end is None:
+        span = detail.agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last")).first()
+        start, end = start or span.first, end or span.last
+    if start is not None and end is not None:
+        daily_summary_job(spark, detail, wh, start, end)
+        first, last = month_span(start, end)
+        daily = wh.read(DAILY).where(date_between("summary_date", first, last)).drop("year", "month")
+        monthly = summaries.monthly_summary(daily).withColumn("year", F.col("summary_year"))
+        months = _days(spark, first, last).select(F.year("day").alias("year"), F.month("day").alias("summary_month"))
+        wh.replace_rows(monthly, MONTHLY, ["year", "summary_month"], months.distinct())
+        trend_analysis_job(spark, detail, wh, start, end)
+        alert_detection_job(spark, detail, forecasts, wh, start, end, now=now)
+
+    def stored(name: str, table: str, year: Column, month: Column) -> DataFrame:
+        rows = wh.read(table).groupBy(year.cast("int").alias("year"), month.cast("int").alias("month"))
+        return rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "year", "month", "rows")
+
+    counts = stored("monthly_summary", MONTHLY, F.col("summary_year"), F.col("summary_month"))
+    for name, table, day in (
+        ("daily_summary", DAILY, "summary_date"), ("trend_signals", TREND, "analysis_date"), ("alerts", ALERT, "alert_date")
+    ):
+        counts = counts.unionByName(stored(name, table, F.year(day), F.month(day)))
+    return JobResult(counts)

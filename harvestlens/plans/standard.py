@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from harvestlens.operators import (
     alerts,
     cleaning,
+    conforming,
     dumps,
     forecast_scoring,
     monitoring,
@@ -37,10 +38,14 @@ from harvestlens.sources.tables import read_table, scan_prices
 RUN_CLOCK = dt.datetime(2026, 3, 1, 9, 0, 0)
 
 
+# Statements that others build on, those that build on others first.
+PARTS = ("monthly_summary", "trend_signals", "daily_summary", "detect_alerts", "validate_quotes", "ingest_quote_items")
+
+
 def standard_sql(name: str) -> str:
     """DuckDB SQL stating the standard run of ``name``, with its parameters filled in."""
     text = _sql_body(name)
-    for part in ("daily_summary", "detect_alerts"):
+    for part in PARTS:
         text = text.replace("{" + part + "}", _sql_body(part))
     return text.replace("{now}", RUN_CLOCK.strftime("%Y-%m-%d %H:%M:%S"))
 
@@ -591,3 +596,32 @@ def crawl_log_job_run(spark: SparkSession, root: str) -> DataFrame:
     """Every stored page fetch recorded in a fresh crawl log."""
     wh = _warehouse(spark, "crawl_log_job")
     return jobs.crawl_log_job(spark, _pages(spark, root), read_table(spark, root, "source_sites"), wh).rows
+
+
+def audit_quote_load_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every scraped quote accounted for, per source and crawl day."""
+    return monitoring.audit_quote_load(validate_quotes_run(spark, root), RUN_CLOCK)
+
+
+def forecast_warnings_run(spark: SparkSession, root: str) -> DataFrame:
+    """Warnings from the forecasts of every run date."""
+    return alerts.forecast_warnings(_forecasts(spark, root), _detail(spark, root))
+
+
+def crawl_frontier_run(spark: SparkSession, root: str) -> DataFrame:
+    """New links and pages to retry after all stored fetches."""
+    ship_package(spark)
+    return extraction.crawl_frontier(_pages(spark, root), read_table(spark, root, "source_sites"))
+
+
+def conform_quotes_run(spark: SparkSession, root: str) -> DataFrame:
+    """Quotes landed from scraped items and from pages, with registered ids."""
+    landed = ingest_quote_items_run(spark, root).unionByName(ingest_price_pages_run(spark, root))
+    dims = [read_table(spark, root, name) for name in ("product_dim", "market_dim", "region_dim")]
+    return conforming.conform_quotes(landed, *dims)
+
+
+def history_backfill_job_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every date of the table loaded into a fresh warehouse."""
+    wh = _warehouse(spark, "history_backfill_job")
+    return jobs.history_backfill_job(spark, _detail(spark, root), _forecasts(spark, root), wh, now=RUN_CLOCK).rows

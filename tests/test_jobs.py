@@ -129,3 +129,33 @@ def test_forecasts_are_stored_once(spark):
     wh, detail = _wh(spark), _detail(spark)
     first = jobs.forecast_job(spark, detail, wh, now=NOW).rows.count()
     assert first == jobs.forecast_job(spark, detail, wh, now=NOW).rows.count() == 7
+
+
+FORECASTS = (
+    "prediction_id string, product_id string, region_id string, predict_date date, "
+    "predicted_price decimal(10,2), prediction_time timestamp_ntz"
+)
+
+
+def test_backfill_in_parts_equals_single_jobs(spark):
+    detail, forecasts = _detail(spark), spark.createDataFrame([], FORECASTS)
+    first, middle, last = dt.date(2025, 1, 10), dt.date(2025, 2, 10), dt.date(2025, 3, 11)
+    parts, single = _wh(spark), _wh(spark)
+    # The later part first, and once more.
+    for start, end in [(middle + dt.timedelta(days=1), last), (first, middle), (first, middle)]:
+        counts = jobs.history_backfill_job(spark, detail, forecasts, parts, start, end, now=NOW).rows
+    jobs.daily_summary_job(spark, detail, single, first, last)
+    for month in (1, 2, 3):
+        jobs.monthly_summary_job(spark, detail, single, 2025, month)
+    jobs.trend_analysis_job(spark, detail, single, first, last)
+    jobs.alert_detection_job(spark, detail, forecasts, single, first, last, now=NOW)
+    for table in (jobs.DAILY, jobs.MONTHLY, jobs.TREND, jobs.ALERT):
+        got, want = (sorted(map(repr, wh.read(table).collect())) for wh in (parts, single))
+        assert want and got == want
+    assert {(r.table_name, r.month): r.rows for r in counts.collect()}[("monthly_summary", 2)] == 1
+
+
+def test_backfill_of_an_empty_table_stores_nothing(spark):
+    empty = _detail(spark).limit(0)
+    res = jobs.history_backfill_job(spark, empty, spark.createDataFrame([], FORECASTS), _wh(spark), now=NOW)
+    assert res.rows.count() == 0

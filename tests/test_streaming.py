@@ -5,12 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from harvestlens.operators import alerts, summaries
+from pyspark.sql import functions as F
+
+from harvestlens.operators import alerts, cleaning, summaries
+from harvestlens.plans.ingest import DETAIL
 from harvestlens.session import shared_dir
 from harvestlens.sources.warehouse import Warehouse
+from harvestlens.sources import broker, landing
 from harvestlens.streaming import alerts as live
+from harvestlens.streaming import detail as live_detail
 from harvestlens.streaming import summaries as stream_summaries
-from tests.conftest import DETAIL_DDL, detail_rows
+from tests.conftest import D, DETAIL_DDL, detail_rows
 
 NOW = dt.datetime(2025, 6, 1, 9, 0, 0)
 
@@ -59,3 +64,28 @@ def test_alert_stream_equals_batch(spark):
     got = sorted(live.current_alerts(spark, holder["wh"]).collect(), key=repr)
     want = sorted(alerts.detect_alerts(first.unionByName(second), now=NOW).collect(), key=repr)
     assert len(want) > 0 and got == want
+
+
+def _quote(day, crawl_hour, price):
+    return {"product_id": "P1", "product_name": "n", "category": "c", "spec": "", "market_id": "M1", "market_name": "m", "region": "r",
+            "avg_price": price, "trade_date": dt.date(2025, 1, day), "crawl_time": dt.datetime(2025, 2, 1, crawl_hour), "source": "s"}
+
+
+def test_detail_stream_keeps_latest_crawls_and_sets_unreadable_messages_aside(spark):
+    """Messages are invented: repeated, out of order, and three that are no quotes."""
+    quotes = spark.createDataFrame([_quote(1, 5, D("3.00")), _quote(1, 2, D("2.00")), _quote(2, 1, D("4.00"))], landing.LANDED_SCHEMA)
+    good = broker.quote_messages(quotes).select("value")
+    bad = spark.createDataFrame([("no json",), ("{}",), (None,)], "value string")
+    products = spark.createDataFrame([], "category_name string, category_id string")
+    regions = spark.createDataFrame([], "region_name string, region_id string")
+    folder = f"{shared_dir(spark)}/tests/stream-{uuid.uuid4().hex[:8]}"
+    wh = Warehouse(spark, f"{folder}/wh")
+    for i, chunk in enumerate([good.union(bad), good.limit(2)]):
+        chunk.coalesce(1).write.parquet(f"{folder}/arrivals/chunk={i}")
+        stream = spark.readStream.schema("value string").option("recursiveFileLookup", "true").parquet(f"{folder}/arrivals")
+        for query in live_detail.start_detail_load(stream, wh, products, regions, f"{folder}/aside", f"{folder}/ckpt"):
+            query.awaitTermination()
+    stored = wh.read(DETAIL).select(*cleaning.DETAIL_COLUMNS)
+    assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, cleaning.build_price_detail(quotes, products, regions).collect()))
+    assert sorted(r.avg_price for r in stored.select(F.col("avg_price")).collect()) == [D("3.00"), D("4.00")]
+    assert sorted(str(r.value) for r in spark.read.parquet(f"{folder}/aside").collect()) == ["None", "no json", "{}"]
