@@ -27,7 +27,7 @@ from harvestlens.operators import (
     trends,
 )
 from harvestlens.operators import detail as detail_ops
-from harvestlens.operators import extraction, forecast
+from harvestlens.operators import extraction, forecast, sparse_forecast
 from harvestlens.plans import ingest, jobs
 from harvestlens.session import run_folder, ship_package
 from harvestlens.sources import broker, exports
@@ -625,3 +625,8 @@ def history_backfill_job_run(spark: SparkSession, root: str) -> DataFrame:
     """Every date of the table loaded into a fresh warehouse."""
     wh = _warehouse(spark, "history_backfill_job")
     return jobs.history_backfill_job(spark, _detail(spark, root), _forecasts(spark, root), wh, now=RUN_CLOCK).rows
+
+
+def forecast_sparse_series_run(spark: SparkSession, root: str) -> DataFrame:
+    """A week of forecasts for every series too short for a model of its own."""
+    return sparse_forecast.forecast_sparse_series(_detail(spark, root))
