@@ -6,14 +6,16 @@ union, and linked documents form groups.
 
 1. Each set gets many universal hash minima, cut into bands.  Equal sets
    collapse to their least document, so copies cost nothing further.
-2. Documents that share a band are candidates.  Linking each to the least
-   document of its band, rather than to all of them, and taking connected
-   components gives candidate groups that hold every candidate pair.
-3. Only texts in candidate groups are read again.  A group is split into
-   blocks of bounded size, every pair of blocks is compared in a task of its
-   own, first by signature and then on the full sets, and only links that join
-   something new leave the task.
-4. Connected components of the confirmed links are the result.
+2. Documents that share a band are candidates.  The least document of a band
+   leads it, and each document is first compared with the leader it shares most
+   bands with, in blocks of bounded size.  This costs one comparison per
+   document and joins most of even the largest groups.
+3. A band is settled once all its documents are connected.  In the others,
+   documents that are not connected yet meet each other, again block by block,
+   so no candidate pair is left out.
+4. Every comparison looks at signatures first and then at the full sets, and
+   only links that join something new leave a task.  Connected components of
+   these links are the result.
 """
 
 from __future__ import annotations
@@ -44,7 +46,7 @@ SLOPES = _random.integers(0, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
 SHIFTS = _random.integers(0, 2**32, BANDS * ROWS, np.uint32)
 HASHES = WordHashes()
 
-SETS = "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>"
+SETS = "doc_id long, text_hash long, n_bytes long, n_shingles long, set_id binary, bands array<long>"
 
 
 def _set_of(text: str | None, width: int) -> np.ndarray:
@@ -76,20 +78,28 @@ def _describe(width: int):
                 sets.append(xxhash.xxh128_digest(found.tobytes()) if links else None)
                 bands.append(_band_keys(signature(found)) if links else None)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-                ["doc_id", "text_hash", "n_shingles", "set_id", "bands"],
+                [
+                    *(batch[name] for name in ("doc_id", "text_hash", "n_bytes")),
+                    pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+                ],
+                ["doc_id", "text_hash", "n_bytes", "n_shingles", "set_id", "bands"],
             )
 
     return describe
 
 
-def confirmed_links(ids: list[int], sets: list[np.ndarray], similarity: int) -> list[tuple[int, int]]:
-    """Links between similar sets, leaving out those between sets already joined."""
+def confirmed_links(
+    ids: list[int], sets: list[np.ndarray], similarity: int, known: list[int] | None = None
+) -> list[tuple[int, int]]:
+    """Links between similar sets, leaving out those between sets already joined.
+
+    Sets with the same number in ``known`` are joined from the start.
+    """
     flat, places = np.unique(np.concatenate(sets), return_inverse=True)
     sizes = np.array([len(s) for s in sets])
     members = np.split(places, np.cumsum(sizes)[:-1])
     minima = np.stack([signature(s) for s in sets])
-    group, marked, links = np.arange(len(sets)), np.zeros(len(flat), bool), []
+    group, marked, links = np.unique(known or ids, return_inverse=True)[1], np.zeros(len(flat), bool), []
     for k in range(len(sets) - 1):
         rest = k + 1 + np.flatnonzero(group[k + 1 :] != group[k])
         alike = rest[(minima[rest] == minima[k]).mean(1) >= similarity / 100 - SLACK]
@@ -108,29 +118,57 @@ def confirmed_links(ids: list[int], sets: list[np.ndarray], similarity: int) ->
 def _compare(width: int, similarity: int):
     def compare(rows: pa.Table) -> pa.Table:
         ids = rows["doc_id"].to_pylist()
-        links = confirmed_links(ids, [_set_of(t.as_py(), width) for t in rows["text"]], similarity)
+        links = confirmed_links(ids, [_set_of(t.as_py(), width) for t in rows["text"]], similarity, rows["component"].to_pylist())
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return compare
 
 
-def _candidate_groups(firsts: DataFrame) -> DataFrame:
-    """Connected documents that share a band, as ``doc_id`` and ``group``."""
-    bands = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a != last")
-    found = connected_components(bands.join(shared, "band").select("a", F.col("doc_id").alias("b")))
-    return found.union(found.select("component", "component").distinct()).toDF("doc_id", "group")
+def _beside_leaders(members: DataFrame) -> DataFrame:
+    """Roles that place each document beside the leader it shares most bands with."""
+    led = members.where("doc_id != leader").groupBy("doc_id").agg(F.mode("leader", True).alias("group"))
+    inner = led.select("doc_id", "group", F.col("doc_id").alias("component"), F.lit(True).alias("core"))
+    leaders = led.select("group").distinct()
+    return inner.union(leaders.select("group", "group", "group", F.lit(False)))
 
 
-def _in_block_pairs(texts: DataFrame) -> DataFrame:
-    """Each text of a group once per pair of blocks that its block takes part in."""
-    size = F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("text")) / BLOCK_BYTES)
-    blocks = texts.groupBy("group").agg(F.ceil(size).cast("int").alias("blocks"))
+def _still_apart(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Roles of the documents in bands that hold more than one component of ``found``.
+
+    The core of a group is its largest component, which needs no comparison
+    within itself.
+    """
+    own = F.coalesce("component", "doc_id").alias("component")
+    known = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("band", "doc_id", own)
+    unsettled = known.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("last")).where("least != last")
+    apart = stored(known.join(unsettled, "band").select("doc_id", "component", "least").distinct(), "still-apart")
+    groups = connected_components(apart.select(F.col("least").alias("a"), F.col("component").alias("b")))
+    groups = groups.union(groups.select("component", "component").distinct()).toDF("component", "group")
+    placed = apart.select("doc_id", "component").distinct().join(groups, "component")
+    sizes = placed.groupBy("group", "component").agg(F.struct(F.count("*"), "component").alias("size"))
+    largest = sizes.groupBy("group").agg(F.max("size")["component"].alias("largest"))
+    return placed.join(largest, "group").select("doc_id", "group", "component", (F.col("component") == F.col("largest")).alias("core"))
+
+
+def _in_block_pairs(texts: DataFrame, roles: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each text with a role once per pair of blocks that its block takes part in.
+
+    A group's blocks outside its core meet all its blocks; those of the core do
+    not meet each other.
+    """
+    core = F.col("core")
+    blocks = lambda part: F.ceil(
+        F.greatest(F.count_if(part) / BLOCK_ROWS, F.sum(F.when(part, F.col("n_bytes"))) / BLOCK_BYTES)
+    ).cast("int")
+    counts = roles.join(sizes, "doc_id").groupBy("group").agg(blocks(~core).alias("outer"), blocks(core).alias("inner"))
+    own = F.expr("if(core, outer + pmod(xxhash64(doc_id), inner), pmod(xxhash64(doc_id), outer))").cast("int")
+    others = F.expr("filter(sequence(0, outer + if(core, 0, inner) - 1), x -> x != block)")
+    # The roles grow with the documents, so they are never broadcast.
     return (
-        texts.join(blocks, "group")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-        .withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x != block or blocks = 1)")))
-        .select("doc_id", "text", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        texts.join(roles.join(counts, "group").hint("merge"), "doc_id")
+        .withColumn("block", own)
+        .withColumn("other", F.explode(others))
+        .select("doc_id", "text", "component", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
 
@@ -149,16 +187,23 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     Rows that repeat a ``doc_id`` are each judged by their own text.  Other
     columns of ``docs`` are not read.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    described = stored(texts.mapInArrow(_describe(width), SETS), "shingle-sets")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    read = texts.select("*", F.xxhash64("text").alias("text_hash"), F.octet_length("text").cast("long").alias("n_bytes"))
+    described = stored(read.mapInArrow(_describe(width), SETS), "shingle-sets")
     least = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     # Rows that stand for their set; the others are copies of one of them.
     firsts = described.join(least.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    groups = _candidate_groups(firsts.where("bands is not null"))
-    # The groups grow with the documents, so they are never broadcast.
-    pairs = _in_block_pairs(texts.join(groups.hint("merge"), "doc_id"))
-    links = pairs.groupBy("group", "low", "high").applyInArrow(_compare(width, similarity), "a long, b long")
-    found = connected_components(links).withColumnRenamed("node", "first")
+    sizes = firsts.groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"))
+    bands = firsts.select("doc_id", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
+    members = stored(bands.join(shared, "band").select("band", "doc_id", "leader"), "shared-bands")
+
+    def links(roles: DataFrame) -> DataFrame:
+        pairs = _in_block_pairs(texts, roles, sizes).groupBy("group", "low", "high")
+        return pairs.applyInArrow(_compare(width, similarity), "a long, b long")
+
+    led = connected_components(links(_beside_leaders(members)))
+    found = connected_components(led.union(links(_still_apart(members, led))).toDF("a", "b")).withColumnRenamed("node", "first")
 
     sets = described.drop("bands").join(least, "set_id", "left").join(found, "first", "left")
     component = F.coalesce("component", "first", "doc_id")

@@ -36,6 +36,16 @@ def _edited(words, rng, edits):
     return " ".join(words)
 
 
+def _expected_groups(sets):
+    links = [
+        (a, b)
+        for a in range(len(sets))
+        for b in range(a)
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    ]
+    return _reachable(links, range(len(sets)))
+
+
 def test_groups_match_brute_force(docs_of):
     rng = random.Random(5)
     texts = [None, "", "  \n", "one", "ONE", "two words", "Two  words"]
@@ -43,13 +53,7 @@ def test_groups_match_brute_force(docs_of):
         words = [f"w{rng.randrange(5000)}" for _ in range(rng.choice([12, 60, 300]))]
         texts += [" ".join(words)] * 2 + [_edited(words, rng, n) for n in (1, 1, 2, 3, 4, 6)]
     sets = [_shingles(t, 4) for t in texts]
-    links = [
-        (a, b)
-        for a in range(len(texts))
-        for b in range(a)
-        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
-    ]
-    expected = _reachable(links, range(len(texts)))
+    expected = _expected_groups(sets)
     rows = near_duplicate_groups(docs_of(texts), width=4).collect()
     assert {r.doc_id: r.component_id for r in rows} == expected
     assert {r.doc_id: r.n_shingles for r in rows} == {i: len(s) for i, s in enumerate(sets)}
@@ -67,6 +71,24 @@ def test_block_pairs_lose_no_link(docs_of, monkeypatch):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_drifting_copies_are_followed_across_blocks(docs_of, monkeypatch):
+    """Copies of copies end up unlike the first one, and look-alikes stay apart."""
+    from harvestlens.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 4)
+    rng = random.Random(8)
+    texts, words = [], [f"w{k}" for k in range(200)]
+    for _ in range(30):
+        words = _edited(words, rng, rng.choice([2, 3, 6, 7])).split()
+        texts.append(" ".join(words))
+    texts += [_edited(texts[0].split(), rng, 9) for _ in range(20)]
+    rng.shuffle(texts)
+    expected = _expected_groups([_shingles(t, 5) for t in texts])
+    assert 2 < len(set(expected.values())) < 40
+    rows = near_duplicate_groups(docs_of(texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == expected
+
+
 def test_links_join_each_group_once():
     codes = WordHashes()
     sets = [shingle_set(codes.of(t.split()), 5) for t in (b"a b c d e f g", b"a b c d e f g", b"a b c d e f g", b"x y z")]
