@@ -4,6 +4,8 @@ A page is a sequence of words and tags.  Words score by the element they stand
 in and tags cost by their name, with weights learned from pages that mark their
 own article.  One linear scan finds the contiguous region of the highest total
 score, and its text outside menus, forms and the like is the page's main text.
+Those count for nothing in the scan, so an article goes on after an advert or a
+list of contents within it.
 """
 
 from __future__ import annotations
@@ -134,7 +136,7 @@ def weights_of(counts: dict[str, tuple[int, int]]) -> dict[str, float]:
             scores[kind] = min(max(log((inside + 1) / (outside + 1)), -4.0), 0.0) - 0.1
         else:
             scores[kind] = min(max(log((inside + 5) / (outside + 1)), -2.0), 2.0)
-    return scores | {WORD_IN_FURNITURE: min(scores.get(WORD_IN_FURNITURE, -1.0), -1.0)}
+    return scores
 
 
 def best_region(scores: list[float]) -> tuple[int, int]:
@@ -149,13 +151,16 @@ def best_region(scores: list[float]) -> tuple[int, int]:
     return region
 
 
+def _score(kind: str, text: str | None, weights: dict[str, float]) -> float:
+    if kind.endswith(IN_FURNITURE):
+        return 0.0
+    return weights.get(kind, -0.1) if text is None else len(text.split()) * weights.get(kind, 1.0)
+
+
 def main_text(html: str | None, weights: dict[str, float]) -> str:
     """The main text of a page, one line per block; empty if it has none."""
     items = read_page(html).items
-    scores = [
-        weights.get(kind, -0.1) if text is None else len(text.split()) * weights.get(kind, 1.0) for kind, text, _ in items
-    ]
-    start, end = best_region(scores)
+    start, end = best_region([_score(kind, text, weights) for kind, text, _ in items])
     blocks, line = [], []
     for kind, text, _ in items[start:end]:
         if text is None:
@@ -178,7 +183,8 @@ def _count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             page = read_page(html)
             if page.articles == 1:
                 for kind, text, inside in page.items:
-                    counts[kind, inside] += 1 if text is None else len(text.split())
+                    if not kind.endswith(IN_FURNITURE):
+                        counts[kind, inside] += 1 if text is None else len(text.split())
         rows = list(counts.items())
         yield pa.RecordBatch.from_arrays(
             [pa.array([k for (k, _), _ in rows], pa.string()), pa.array([i for (_, i), _ in rows], pa.bool_()), pa.array([n for _, n in rows], pa.int64())],

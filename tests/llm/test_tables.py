@@ -106,6 +106,20 @@ def test_article_text(corpus, weights):
     assert main_text(PAGE % plain, weights) == TEXT
 
 
+def test_articles_go_on_around_what_is_left_out(corpus):
+    plain = "<article><h1>A headline</h1><p>Some plain words of an article.</p></article>"
+    pages = corpus.createDataFrame([(i, "u", PAGE % plain) for i in range(300)], "page_id long, url string, html string")
+    weights = learn_weights(pages)
+    share = '<div class="share">Send this to your friends</div>'
+    contents = "<nav><ul>" + '<li><a href="#part">A part of it</a></li>' * 12 + "</ul></nav>"
+    aside = "<aside><h2>More</h2><p>" + "other stories " * 20 + "</p></aside>"
+    lead, body = "lead " * 40, "body " * 200
+    page = f"<h1>Six words make up this headline</h1>{share}<p>{lead}</p>{contents}<p>{body}</p>{aside}<p>The closing words.</p>"
+    expected = f"Six words make up this headline\n{lead.strip()}\n{body.strip()}\nThe closing words."
+    for element in ("article", "div"):
+        assert main_text(PAGE % f"<{element}>{page}</{element}>", weights) == expected
+
+
 def test_pages_without_text(corpus):
     odd = [None, "", "<", "<![foo bar]><p>kept text", "<nav>only a menu</nav>", "just words", "<p>" * 3000 + "deep"]
     pages = corpus.createDataFrame([(i, None, h) for i, h in enumerate(odd)], "page_id long, url string, html string")
