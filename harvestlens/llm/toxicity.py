@@ -34,7 +34,9 @@ TRAINING_ROWS = 12_000
 # share of the documents it occurs in (evened out for label frequencies) is toxic.
 MIN_DOCUMENTS, MIN_SHARE = 5, 0.95
 PREFIXES = (4, 5, 6)
-SEGMENT, SEGMENTS = 64, 4000
+# Texts are learned from in runs of this many words, and so many runs are stepped
+# through together.
+SEGMENT, TOGETHER = 64, 4096
 TOXIC = 0.7
 SPAN = 0.5
 
@@ -142,85 +144,108 @@ def toxic_features(texts: DataFrame) -> list[str]:
     return [row.feature for row in telling.orderBy(F.desc("toxic"), "feature").limit(5000).collect()]
 
 
-def segments(text: str, label: int, features: set[str]) -> Iterator[tuple[list[list[str]], list[int]]]:
-    """Runs of words with their telling features and derived tags.
+# A run of words: whether its text is toxic, its length, and the place and number
+# of each telling feature in it.
+Run = tuple[int, int, list[int], list[int]]
 
-    Yields those runs of a toxic text that hold a toxic word, and the first run
-    of any other text.
-    """
+
+def segments(text: str, label: int, known: dict[str, int]) -> Iterator[Run]:
+    """The whole text as runs of words, with the features numbered in ``known``."""
     words = WORD.findall(text.lower())
     for start in range(0, len(words), SEGMENT):
-        own = [[f for f in word_features(w) if f in features] for w in words[start : start + SEGMENT]]
-        tags = [int(label == 1 and bool(names)) for names in own]
-        if any(tags) or (start == 0 and label == 0):
-            yield own, tags
+        own = words[start : start + SEGMENT]
+        found = [(k, known[name]) for k, word in enumerate(own) for name in word_features(word) if name in known]
+        yield label, len(own), [k for k, _ in found], [n for _, n in found]
 
 
 def _train_segments(features: list[str]):
-    known = set(features)
+    known = {name: k for k, name in enumerate(features)}
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [s for t, y in zip(batch["text"].to_pylist(), batch["label"].to_pylist()) for s in segments(t, y, known)]
+            # In a run without telling words no word is tagged, whatever its text.
+            labels = [label if places else 0 for label, _, places, _ in rows]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([o for o, _ in rows], pa.list_(pa.list_(pa.string()))), pa.array([t for _, t in rows], pa.list_(pa.int32()))],
-                ["features", "tags"],
+                [pa.array(labels, pa.int32()), pa.array([r[1] for r in rows], pa.int32())]
+                + [pa.array([r[k] for r in rows], pa.list_(pa.int32())) for k in (2, 3)],
+                ["label", "length", "places", "features"],
             )
 
     return cut
 
 
-def fit_tags(rows: list[tuple[list[list[str]], list[int]]], features: list[str], steps: int = 150) -> TagModel:
+class _Runs:
+    """Runs that are stepped through together, position by position."""
+
+    def __init__(self, runs: list[tuple[Run, int]]) -> None:
+        shape = max(length for (_, length, _, _), _ in runs), len(runs)
+        self.times = np.array([times for _, times in runs], float)
+        self.real = np.arange(shape[0])[:, None] < np.array([length for (_, length, _, _), _ in runs])
+        self.row = np.repeat(np.arange(len(runs)), [len(places) for (_, _, places, _), _ in runs])
+        self.at = np.array([k for (_, _, places, _), _ in runs for k in places], int)
+        self.index = np.array([n for (_, _, _, names), _ in runs for n in names], int)
+        self.tags = np.zeros(shape, int)
+        self.tags[self.at, self.row] = np.array([label for (label, _, _, _), _ in runs])[self.row]
+
+    def seen(self) -> np.ndarray:
+        """How often each tag follows each."""
+        before = np.concatenate([np.zeros((1, len(self.times)), int), self.tags[:-1]])
+        weight = np.broadcast_to(self.times, self.real.shape)[self.real]
+        return np.bincount((2 * before + self.tags)[self.real], weight, 4).reshape(2, 2)
+
+    def compare(self, weights: np.ndarray, change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What the tags exceed the model's expectation by, per feature, and the expected pairs of tags."""
+        width, n = self.real.shape
+        gain = np.zeros((width, n))
+        np.add.at(gain, (self.at, self.row), weights[self.index])
+        factor = np.stack([np.ones_like(gain), np.exp(np.clip(gain, -30, 30))], 2)
+        move = np.exp(change)
+        forward, backward = np.empty((width + 1, n, 2)), np.ones((width + 1, n, 2))
+        forward[0] = [1.0, 0.0]
+        for t in range(width):
+            state = forward[t] @ move * factor[t]
+            forward[t + 1] = state / state.sum(1, keepdims=True)
+        for t in range(width - 1, -1, -1):
+            state = (backward[t + 1] * factor[t]) @ move.T
+            backward[t] = np.where(self.real[t, :, None], state / state.sum(1, keepdims=True), 1.0)
+        pairs = forward[:-1, :, :, None] * move * (factor * backward[1:])[:, :, None, :]
+        pairs *= (self.real * self.times / pairs.sum((2, 3)))[:, :, None, None]
+        wrong = self.tags * self.times - pairs[..., 1].sum(2)
+        return np.bincount(self.index, wrong[self.at, self.row], len(weights)), pairs.sum((0, 1))
+
+
+def fit_tags(runs: list[tuple[Run, int]], features: list[str], steps: int = 150) -> TagModel:
     """Maximise the likelihood of the tags of word runs by gradient ascent.
 
-    All runs are stepped through together, position by position.
+    Each run comes with the number of times it occurs.  The words with a
+    telling feature are tagged in runs of toxic texts, and no others.
     """
-    place = {name: k for k, name in enumerate(features)}
-    n, width = len(rows), max(len(tags) for _, tags in rows)
-    real, tags = np.zeros((n, width), bool), np.zeros((n, width), int)
-    row, at, index = [], [], []
-    for r, (own, labels) in enumerate(rows):
-        real[r, : len(labels)], tags[r, : len(labels)] = True, labels
-        for t, names in enumerate(own):
-            for name in names:
-                row.append(r), at.append(t), index.append(place[name])
+    blocks = [_Runs(runs[k : k + TOGETHER]) for k in range(0, len(runs), TOGETHER)]
     weights, change = np.zeros(len(features)), np.array([[0.0, -3.0], [0.0, -3.0]])
-    before = np.concatenate([np.zeros((n, 1), int), tags[:, :-1]], 1)
-    seen = np.zeros((2, 2))
-    np.add.at(seen, (before[real], tags[real]), 1)
+    seen = sum(block.seen() for block in blocks)
+    often = sum(np.bincount(block.index, block.times[block.row], len(features)) for block in blocks)
     for _ in range(steps):
-        gain = np.zeros((n, width))
-        np.add.at(gain, (row, at), weights[index])
-        factor = np.stack([np.ones_like(gain), np.exp(np.clip(gain, -30, 30))], 2)
-        move = np.exp(change)
-        forward, backward = np.empty((n, width + 1, 2)), np.ones((n, width + 1, 2))
-        forward[:, 0] = [1.0, 0.0]
-        for t in range(width):
-            state = forward[:, t] @ move * factor[:, t]
-            forward[:, t + 1] = state / state.sum(1, keepdims=True)
-        for t in range(width - 1, -1, -1):
-            state = (backward[:, t + 1] * factor[:, t]) @ move.T
-            backward[:, t] = np.where(real[:, t, None], state / state.sum(1, keepdims=True), 1.0)
-        pairs = forward[:, :-1, :, None] * move * (factor * backward[:, 1:])[:, :, None, :]
-        pairs /= pairs.sum((2, 3), keepdims=True)
-        wrong = (tags - pairs[..., 1].sum(2)) * real
-        weights += 0.5 * (np.bincount(index, wrong[row, at], len(features)) / np.sqrt(np.bincount(index, minlength=len(features)) + 1) - 0.01 * weights)
-        change += 2.0 * (seen - (pairs * real[:, :, None, None]).sum((0, 1))) / real.sum() - 0.001 * change
+        found = [block.compare(weights, change) for block in blocks]
+        weights += 0.5 * (sum(wrong for wrong, _ in found) / np.sqrt(often + 1) - 0.01 * weights)
+        change += 2.0 * (seen - sum(pairs for _, pairs in found)) / seen.sum() - 0.001 * change
     return TagModel(dict(zip(features, weights.tolist())), change)
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> TagModel | None:
     """Fit the field to ``labels(doc_id, toxic)``; None if no word tells toxic documents from others.
 
-    The score is calibrated on all drawn documents.
+    The field learns from the whole text of all drawn documents, about ``rows``
+    of them, and the score is calibrated on the same.
     """
     texts = stored(training_texts(docs, labels, "toxic", rows), "toxicity-texts")
     features = toxic_features(texts)
     if not features:
         return None
-    cut = texts.mapInArrow(_train_segments(features), "features array<array<string>>, tags array<int>")
-    sample = [(row.features, row.tags) for row in cut.orderBy(F.xxhash64("features", "tags")).limit(SEGMENTS).collect()]
-    model = fit_tags(sample, features)
+    cut = texts.mapInArrow(_train_segments(features), "label int, length int, places array<int>, features array<int>")
+    # Most runs hold no telling word, so they are alike and are counted, not repeated.
+    alike = cut.groupBy("label", "length", "places", "features").count().collect()
+    model = fit_tags(sorted((tuple(row[:4]), row[4]) for row in alike), features)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

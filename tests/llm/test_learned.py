@@ -68,6 +68,22 @@ def test_toxicity_on_held_out_documents(labelled):
     assert {"numbskull", "dimwit"} <= found <= {"numbskull", "dimwit", "NUMBSKULL", "DIMWIT"}
 
 
+def test_clean_texts_are_learned_from_to_their_end(corpus):
+    """Made-up texts: a few clean ones hold the toxic word too, early or late."""
+
+    def weight(place):
+        docs = []
+        for i in range(460):
+            words = [f"w{(i * k) % 997}" for k in range(120)]
+            if i < 60 or i >= 445:
+                words[40 if i < 60 else place] = "oaf"
+            docs.append((i, " ".join(words), int(i < 60)))
+        table = corpus.createDataFrame(docs, "doc_id long, text string, toxic int")
+        return toxicity.train_toxicity_model(table.drop("toxic"), table.drop("text")).weights["oaf"]
+
+    assert weight(104) == pytest.approx(weight(40), abs=0.05)
+
+
 def test_toxicity_of_odd_documents(docs_of):
     model = toxicity.TagModel({"dimwit": 9.0}, np.array([[0.0, -4.0], [0.0, -3.0]]), 4.0, -8.0)
     docs = docs_of([None, "", "dimwit", "İ dimwit", "x " * 5000 + "dimwit"])
