@@ -230,8 +230,11 @@ def price_report(
 
 
 def write_price_report(report: DataFrame, path: str) -> None:
-    """Write the report as one CSV file with a header, for download."""
-    report.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """Write the report as one CSV file with a header, for download.
+
+    Only the finished rows are brought together; they are computed in parallel.
+    """
+    report.repartition(1).write.mode("overwrite").option("header", True).csv(path)
 
 
 def latest_forecast(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from harvestlens.operators import serving
 from tests.conftest import D, detail_rows
 
@@ -60,3 +62,11 @@ def test_newest_run_first_days(spark):
     out = serving.latest_forecast(spark.createDataFrame(rows, ddl), "P1", "R1", 3).collect()
     assert {r.prediction_id for r in out} == {"new"} and len(out) == 4
     assert serving.latest_forecast(spark.createDataFrame(rows, ddl), "P1 ", "R1").count() == 0
+
+
+def test_report_file_is_computed_in_parallel(spark, tmp_path):
+    report = spark.range(0, 8, 1, 4).withColumn("task", F.spark_partition_id())
+    serving.write_price_report(report, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 1
+    written = spark.read.option("header", True).csv(str(tmp_path / "csv"))
+    assert written.select("task").distinct().count() == 4
