@@ -113,7 +113,8 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
 
     Of pages with equal bodies of at least ``min_bytes`` bytes of UTF-8, the
     one with the least ``page_id`` is stored in full and the others refer to
-    it.  A null body is empty.  A page without ``page_id`` is stored in full;
+    it; where that id has several bodies, ``payload_digest`` tells which one is
+    meant.  A null body is empty.  A page without ``page_id`` is stored in full;
     rows that repeat a ``page_id`` are archived as often as they occur.  The
     index holds ``page_id``, ``url``, ``record_type``, ``refers_to``,
     ``payload_digest``, ``file``, ``offset`` and ``length``.
@@ -122,10 +123,11 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
     store.create_dir(root, recursive=True)
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
     body = F.coalesce("html", F.lit(""))
-    digests = pages.where((F.octet_length(body) >= min_bytes) & F.col("page_id").isNotNull()).select("page_id", F.sha1(body).alias("digest"))
+    pages = pages.withColumn("digest", F.sha1(body))
+    digests = pages.where((F.octet_length(body) >= min_bytes) & F.col("page_id").isNotNull()).select("page_id", "digest")
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last")).where("refers_to != last")
-    copies = digests.join(first, "digest").where("page_id != refers_to").select("page_id", "refers_to").distinct()
-    return stored(pages.join(copies, "page_id", "left").mapInArrow(_write(folder, date), INDEX), "archive-index")
+    copies = digests.join(first, "digest").where("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
+    return stored(pages.join(copies, ["page_id", "digest"], "left").drop("digest").mapInArrow(_write(folder, date), INDEX), "archive-index")
 
 
 def ranges(records: list[tuple[int, int]]) -> list[tuple[int, int, int]]:

@@ -78,6 +78,16 @@ def test_archives_give_back_every_page(corpus, tmp_path):
     assert sorted(r.page_id for r in some) == [3, 5]
 
 
+def test_bodies_that_share_a_page_id_are_archived_apart(corpus, tmp_path):
+    rows = [(1, "a"), (2, "b"), (3, "a"), (3, "only here"), (4, "a"), (4, "b")]
+    pages = corpus.createDataFrame([(i, "u", html) for i, html in rows], "page_id long, url string, html string")
+    found = warc.read_records(warc.write_archives(pages, str(tmp_path)), str(tmp_path)).collect()
+    digest = {warc.payload_digest(html.encode()): html for _, html in rows}
+    assert sorted((r.page_id, digest[r.payload_digest], r.refers_to or 0) for r in found) == [
+        (1, "a", 0), (2, "b", 0), (3, "a", 1), (3, "only here", 0), (4, "a", 1), (4, "b", 2),
+    ]
+
+
 def test_neighbouring_records_are_read_together():
     far = 10 * warc.GAP
     assert warc.ranges([(0, 10), (10, 5), (far, 7), (far + 7, warc.RANGE)]) == [(0, 15, 2), (far, far + 7, 1), (far + 7, far + 7 + warc.RANGE, 1)]
