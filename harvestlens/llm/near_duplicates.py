@@ -25,6 +25,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from harvestlens.llm.components import connected_components
 from harvestlens.llm.tables import stored
@@ -107,19 +108,19 @@ def confirmed_links(ids: list[int], sets: list[np.ndarray], similarity: int) ->
 
 def _compare(width: int, similarity: int):
     def compare(rows: pa.Table) -> pa.Table:
-        ids = rows["doc_id"].to_pylist()
+        ids, kind = rows["node"].to_pylist(), rows["node"].type
         links = confirmed_links(ids, [_set_of(t.as_py(), width) for t in rows["text"]], similarity)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+        return pa.table({"a": pa.array([a for a, _ in links], kind), "b": pa.array([b for _, b in links], kind)})
 
     return compare
 
 
 def _candidate_groups(firsts: DataFrame) -> DataFrame:
-    """Connected documents that share a band, as ``doc_id`` and ``group``."""
-    bands = firsts.select("doc_id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a != last")
-    found = connected_components(bands.join(shared, "band").select("a", F.col("doc_id").alias("b")))
-    return found.union(found.select("component", "component").distinct()).toDF("doc_id", "group")
+    """Connected documents that share a band, as ``node`` and ``group``."""
+    bands = firsts.select("node", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a != last")
+    found = connected_components(bands.join(shared, "band").select("a", F.col("node").alias("b")))
+    return found.union(found.select("component", "component").distinct()).toDF("node", "group")
 
 
 def _in_block_pairs(texts: DataFrame) -> DataFrame:
@@ -128,9 +129,9 @@ def _in_block_pairs(texts: DataFrame) -> DataFrame:
     blocks = texts.groupBy("group").agg(F.ceil(size).cast("int").alias("blocks"))
     return (
         texts.join(blocks, "group")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
         .withColumn("other", F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x != block or blocks = 1)")))
-        .select("doc_id", "text", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("node", "text", "group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
 
 
@@ -146,24 +147,32 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     A text with fewer words than ``width`` has one shingle, all its words.  A
     null, empty or blank text has none and is connected with nothing.  A row
     without ``doc_id`` is connected with nothing, has no component and is kept.
-    Rows that repeat a ``doc_id`` are each judged by their own text.  Other
-    columns of ``docs`` are not read.
+    Rows that repeat a ``doc_id`` are each judged by their own text, so an id
+    with several texts may name several groups.  Other columns of ``docs`` are
+    not read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
     described = stored(texts.mapInArrow(_describe(width), SETS), "shingle-sets")
-    least = described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first"))
+    # An id tells documents apart, unless it has several texts somewhere; then id and text do.
+    hashes = described.where("doc_id is not null").groupBy("doc_id").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
+    several = hashes.where("a != b").count() > 0
+    node = F.struct("doc_id", "text_hash") if several else F.col("doc_id")
+    described, texts = described.withColumn("node", node), texts.withColumn("node", node)
+    least = described.where("set_id is not null").groupBy("set_id").agg(F.min("node").alias("first"))
     # Rows that stand for their set; the others are copies of one of them.
-    firsts = described.join(least.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    firsts = described.join(least.select(F.col("first").alias("node")).distinct(), "node", "left_semi")
     groups = _candidate_groups(firsts.where("bands is not null"))
     # The groups grow with the documents, so they are never broadcast.
-    pairs = _in_block_pairs(texts.join(groups.hint("merge"), "doc_id"))
-    links = pairs.groupBy("group", "low", "high").applyInArrow(_compare(width, similarity), "a long, b long")
+    pairs = _in_block_pairs(texts.join(groups.hint("merge"), "node"))
+    kind = texts.schema["node"].dataType
+    links = pairs.groupBy("group", "low", "high").applyInArrow(_compare(width, similarity), StructType().add("a", kind).add("b", kind))
     found = connected_components(links).withColumnRenamed("node", "first")
 
     sets = described.drop("bands").join(least, "set_id", "left").join(found, "first", "left")
-    component = F.coalesce("component", "first", "doc_id")
+    component = F.coalesce("component", "first", "node")
+    component_id = component["doc_id"] if several else component
     return sets.select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"), "text_hash"
+        "doc_id", "n_shingles", component_id.alias("component_id"), F.coalesce(component == F.col("node"), F.lit(True)).alias("kept"), "text_hash"
     )
 
 

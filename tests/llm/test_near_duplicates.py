@@ -102,6 +102,16 @@ def test_components_of_chains_and_stars(corpus):
     assert {r.node: r.component for r in found} == expected
 
 
+def test_texts_that_share_an_id_are_judged_apart(corpus):
+    text, other = (" ".join(f"{c}{k}" for k in range(80)) for c in "wv")
+    rows = [(1, text), (5, text + " end"), (5, "a text of its own"), (5, None), (5, other), (7, other + " end"), (None, text)]
+    docs = corpus.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(left, key=str) == sorted([rows[0], *rows[2:5], rows[6]], key=str)
+    found = near_duplicate_groups(docs).where("not kept").collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(5, 1), (7, 5)]
+
+
 def test_dropping_keeps_one_of_each_group_and_all_columns(docs_of, corpus):
     text = " ".join(f"w{k}" for k in range(80))
     docs = docs_of([text, text + " end", "another text entirely", None])
