@@ -31,18 +31,16 @@ from harvestlens.llm.components import connected_components
 from harvestlens.llm.tables import stored
 from harvestlens.llm.words import LOWER, WordHashes, shingle_set
 
-# 40 bands of 6 minima miss a pair of similarity 0.8 with probability
-# (1 - 0.8^6)^40, about 5 in a million, and rarely join pairs below 0.4.
-BANDS, ROWS = 40, 6
-# The share of equal minima of a pair at similarity 0.8 has a standard
-# deviation of 0.026; pairs more than five of these below are not compared.
-SLACK = 5 * (0.8 * 0.2 / (BANDS * ROWS)) ** 0.5
+# Bands of r out of n minima miss a pair of similarity s with probability
+# (1 - s^r)^(n / r).  For 0.8, 40 bands of 6 miss about 5 in a million and rarely
+# join pairs below 0.4; lower similarities need shorter bands.
+MINIMA, ROWS, MISSED = 240, (6, 5, 4, 3, 2, 1), 1e-5
 # A block of documents that is compared in memory has at most about this size.
 BLOCK_ROWS, BLOCK_BYTES = 1024, 16 << 20
 
 _random = np.random.default_rng(20_011)
-SLOPES = _random.integers(0, 2**32, BANDS * ROWS, np.uint32) | np.uint32(1)
-SHIFTS = _random.integers(0, 2**32, BANDS * ROWS, np.uint32)
+SLOPES = _random.integers(0, 2**32, MINIMA, np.uint32) | np.uint32(1)
+SHIFTS = _random.integers(0, 2**32, MINIMA, np.uint32)
 HASHES = WordHashes()
 
 SETS = "doc_id long, text_hash long, n_shingles long, set_id binary, bands array<long>"
@@ -61,12 +59,19 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return out
 
 
-def _band_keys(minima: np.ndarray) -> list[int]:
-    rows = minima.reshape(BANDS, ROWS)
-    return [xxhash.xxh64_intdigest(row.tobytes(), seed=band) - 2**63 for band, row in enumerate(rows)]
+def band_rows(similarity: int) -> int:
+    """The most minima a band may have to find nearly all pairs of ``similarity`` percent."""
+    for rows in ROWS:
+        if (1 - (similarity / 100) ** rows) ** (MINIMA // rows) <= MISSED:
+            return rows
+    raise ValueError(f"pairs of {similarity} % similarity are too unlike to be found by their minima")
 
 
-def _describe(width: int):
+def _band_keys(minima: np.ndarray, rows: int) -> list[int]:
+    return [xxhash.xxh64_intdigest(row.tobytes(), seed=band) - 2**63 for band, row in enumerate(minima.reshape(-1, rows))]
+
+
+def _describe(width: int, rows: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, sets, bands = [], [], []
@@ -75,7 +80,7 @@ def _describe(width: int):
                 sizes.append(len(found))
                 links = len(found) > 0 and doc_id is not None
                 sets.append(xxhash.xxh128_digest(found.tobytes()) if links else None)
-                bands.append(_band_keys(signature(found)) if links else None)
+                bands.append(_band_keys(signature(found), rows) if links else None)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                 ["doc_id", "text_hash", "n_shingles", "set_id", "bands"],
@@ -90,10 +95,13 @@ def confirmed_links(ids: list[int], sets: list[np.ndarray], similarity: int) ->
     sizes = np.array([len(s) for s in sets])
     members = np.split(places, np.cumsum(sizes)[:-1])
     minima = np.stack([signature(s) for s in sets])
+    # Pairs whose share of equal minima is over five standard deviations too low are not compared.
+    share = min(similarity, 80) / 100
+    slack = 5 * (share * (1 - share) / MINIMA) ** 0.5
     group, marked, links = np.arange(len(sets)), np.zeros(len(flat), bool), []
     for k in range(len(sets) - 1):
         rest = k + 1 + np.flatnonzero(group[k + 1 :] != group[k])
-        alike = rest[(minima[rest] == minima[k]).mean(1) >= similarity / 100 - SLACK]
+        alike = rest[(minima[rest] == minima[k]).mean(1) >= similarity / 100 - slack]
         if not len(alike):
             continue
         marked[members[k]] = True
@@ -152,7 +160,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     not read.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.xxhash64("text").alias("text_hash"))
-    described = stored(texts.mapInArrow(_describe(width), SETS), "shingle-sets")
+    described = stored(texts.mapInArrow(_describe(width, band_rows(similarity)), SETS), "shingle-sets")
     # An id tells documents apart, unless it has several texts somewhere; then id and text do.
     hashes = described.where("doc_id is not null").groupBy("doc_id").agg(F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
     several = hashes.where("a != b").count() > 0

@@ -89,6 +89,12 @@ def test_drifting_copies_are_followed_across_blocks(docs_of, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == expected
 
 
+def test_less_similar_documents_are_found(docs_of):
+    texts = [" ".join(f"{pair}-{k}" for k in range(start, start + 75)) for pair in range(100) for start in (0, 25)]
+    rows = near_duplicate_groups(docs_of(texts), width=1, similarity=50).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in rows)
+
+
 def test_links_join_each_group_once():
     codes = WordHashes()
     sets = [shingle_set(codes.of(t.split()), 5) for t in (b"a b c d e f g", b"a b c d e f g", b"a b c d e f g", b"x y z")]
