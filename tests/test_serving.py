@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark import TaskContext
 
 from harvestlens.operators import serving
 from tests.conftest import D, detail_rows
@@ -65,7 +66,11 @@ def test_newest_run_first_days(spark):
 
 
 def test_report_file_is_computed_in_parallel(spark, tmp_path):
-    report = spark.range(0, 8, 1, 4).withColumn("task", F.spark_partition_id())
+    def with_task(batches):
+        for batch in batches:
+            yield batch.append_column("task", pa.array([TaskContext.get().partitionId()] * len(batch), pa.int32()))
+
+    report = spark.range(0, 8, 1, 4).mapInArrow(with_task, "id long, task int")
     serving.write_price_report(report, str(tmp_path / "csv"))
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 1
     written = spark.read.option("header", True).csv(str(tmp_path / "csv"))
