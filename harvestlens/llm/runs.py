@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harvestlens.llm import byte_bpe, main_text, near_duplicates, nearest, packing, quality, sharding, token_files, toxicity, warc
+from harvestlens.llm import byte_bpe, licences, main_text, near_duplicates, nearest, packing, quality, resampling, sharding, token_files, toxicity, warc, whitening
 from harvestlens.llm.tables import ready
 from harvestlens.llm.tokens import read_definition
 from harvestlens.session import run_folder
@@ -112,3 +112,34 @@ def nearest_run(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches of every hundredth vector among all others."""
     vectors = read_table(ready(spark), root, "embeddings")
     return nearest.nearest_vectors(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+# Phrases whose places the licence scan reports, with the licences they name.
+LICENCE_PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+
+def licence_run(spark: SparkSession, root: str) -> DataFrame:
+    """Licences named in every document."""
+    docs = read_table(ready(spark), root, "documents")
+    return licences.scan_licences(docs, LICENCE_PHRASES).select(
+        "doc_id",
+        "n_words",
+        F.size("starts").cast("long").alias("n_base"),
+        F.array_min("starts").cast("long").alias("first_word"),
+        F.array_max("starts").cast("long").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def resampling_run(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they resemble the benchmark texts."""
+    docs = read_table(ready(spark), root, "documents")
+    return resampling.resample(docs, read_table(spark, root, "benchmark"), percent=10, seed=2024)
+
+
+def whitening_run(spark: SparkSession, root: str) -> DataFrame:
+    """All vectors on their eight directions of greatest spread, each with variance 1."""
+    vectors = read_table(ready(spark), root, "embeddings")
+    return whitening.whiten(vectors, components=8).withColumn("deviation", F.col("deviation").cast("long"))
