@@ -29,7 +29,7 @@ def test_equals_a_plain_computation(corpus):
     got = np.zeros((400, 8))
     for row in found:
         got[row.vec_id, row.component - 1] = row.whitened
-        assert row.n == 400 and row.deviation == (far[row.vec_id] ** 2).sum()
+        assert row.n == 400 and row.deviation == int((far[row.vec_id] ** 2).sum())
         assert row.explained == pytest.approx(values[row.component - 1] / values.sum(), rel=1e-9)
         assert row.identity_error < 1e-9
     assert np.allclose(got * np.sign(got[0]), want * np.sign(want[0]), atol=1e-8)
@@ -47,7 +47,8 @@ def test_vectors_without_spread(corpus):
 
 def test_deviation_beyond_64_bits(corpus):
     found = whitened(corpus, [(1, [3e12, 0.0]), (2, [-3e12, 0.0])])
-    assert {int(r.deviation) for r in found} == {(1024 * 3e12 * 2) ** 2} or all(r.deviation > 2**64 for r in found)
+    entry = int(1024 * float(np.float32(3e12)))
+    assert {int(r.deviation) for r in found} == {(2 * entry) ** 2}
 
 
 @pytest.mark.parametrize("scale", [np.ones(20), np.logspace(0, -7, 20), np.repeat([3.0, 1.0, 0.0], [2, 8, 10])])
