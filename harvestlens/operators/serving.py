@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType
 
 from harvestlens.functions.numbers import PRICE, VOLUME, half_up
-from harvestlens.operators.summaries import SERIES, daily_stats, daily_summary, finish_daily
+from harvestlens.operators.summaries import SERIES, daily_stats, daily_summary, finish_daily, mean_of
 from harvestlens.sources.tables import DateLike, as_date, date_between
 
 # Alert actions and the handled state each one leaves behind.
@@ -170,7 +170,7 @@ def market_heatmap(
     if product_id is not None:
         rows = rows.where(F.col("product_id") == F.lit(product_id))
     agg = rows.groupBy("market_id").agg(
-        F.avg("avg_price").alias("mean"),
+        mean_of(F.sum("avg_price"), F.count("avg_price")).alias("mean"),
         F.sum("trade_volume").alias("vol"),
         F.count(F.lit(1)).alias("quotes"),
     )

@@ -94,32 +94,45 @@ def load_price_detail(
         version,
     )
     wh._writer(envelope, RAW, "append").save(wh.path(RAW))
-    return upsert_detail(spark, wh, cleaning.build_price_detail(landed, products, regions))
+    return upsert_detail(spark, wh, cleaning.build_price_detail(landed, products, regions), dated_ids=True)
 
 
-def upsert_detail(spark: SparkSession, wh: Warehouse, batch: DataFrame) -> DataFrame:
+def upsert_detail(spark: SparkSession, wh: Warehouse, batch: DataFrame, dated_ids: bool = False) -> DataFrame:
     """Upsert detail rows into the stored detail table by ``price_id``.
 
     The touched year-month partitions are the batch's own months plus the
     months where stored versions of the batch's ids live (found by a semi-join
-    on the id column alone).  Only those are read, merged (the latest crawl of
-    each price id wins) and rewritten.  Returns the stored table.
+    on the id column alone).  Ids made by ``build_price_detail`` contain the
+    trade date, so their versions share a month: with ``dated_ids`` other months
+    are not searched.  Only the touched months are read, merged (the latest
+    crawl of each price id wins) and rewritten.  Returns the stored table.
     """
     ensure_checkpoint_dir(spark)
     batch = batch.select(*cleaning.DETAIL_COLUMNS).withColumns(
         {"year": F.year("trade_date"), "month": F.month("trade_date")}
     )
     stored = wh.read(DETAIL)
-    ids = batch.select("price_id").distinct()
-    earlier = stored.join(ids, "price_id", "left_semi").select("year", "month")
-    touched = batch.select("year", "month").unionByName(earlier).distinct().checkpoint(eager=True)
-    current = stored.join(touched, ["year", "month"], "left_semi")
+    months = batch.select("year", "month")
+    if not dated_ids:
+        ids = batch.select("price_id").distinct()
+        months = months.unionByName(stored.join(ids, "price_id", "left_semi").select("year", "month"))
+    touched = months.distinct().checkpoint(eager=True)
+    current = stored_months(stored, touched)
     merged = latest_per_price_id(current.select(*batch.columns).unionByName(batch).drop("year", "month"))
     merged = merged.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")})
     wh.replace_partitions(merged.checkpoint(eager=True), DETAIL, touched)
     return wh.read(DETAIL).select(*cleaning.DETAIL_COLUMNS)
 
 
+def stored_months(stored: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows of a table partitioned by year and month that lie in ``months``.
+
+    Months are few; as literals they prune the stored partitions.
+    """
+    wanted = [row.year * 100 + row.month for row in months.select("year", "month").collect()]
+    return stored.where((F.col("year") * 100 + F.col("month")).isin(wanted))
+
+
 # Fields a shop quote carries from its page; the others are '' (or NULL prices).
 SHOP_KEPT = [
     "product_name", "spec", "unit", "region", "market_name", "source", "source_url",

@@ -2,8 +2,7 @@
 
 Tables are written with Spark's dynamic partition overwrite, so a job replaces
 exactly the partitions it names or writes rows to and leaves every other one as
-it was.  As that overwrite passes over partitions without rows, a replaced
-partition also gets one row without a key, which readers skip.  Append-style tables (alerts, forecasts) skip rows whose ids are
+it was.  Append-style tables (alerts, forecasts) skip rows whose ids are
 already stored, so rerunning a job adds nothing.
 """
 
@@ -14,28 +13,34 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Table layouts: partition columns, a column that every row has, and row
-# identity for idempotent appends.
+from harvestlens.sources.files import path_exists
+
+# Table layouts: partition columns, and row identity for idempotent appends.
 TABLES = {
-    "ods_agri_price_raw": {"partition": ["dt"], "key": "raw_data", "ids": None},
-    "ods_crawler_log": {"partition": ["dt"], "key": "log_id", "ids": ["log_id"]},
-    "dwd_agri_price_detail": {"partition": ["year", "month"], "key": "price_id", "ids": ["price_id"]},
-    "dwd_price_change_detail": {"partition": ["year", "month"], "key": "change_id", "ids": ["change_id"]},
-    "dws_price_daily_summary": {"partition": ["year", "month"], "key": "product_id", "ids": None},
-    "dws_price_monthly_summary": {"partition": ["year"], "key": "product_id", "ids": None},
-    "ads_price_trend_analysis": {"partition": ["analysis_date"], "key": "product_id", "ids": None},
-    "ads_price_alert": {"partition": ["alert_month"], "key": "alert_id", "ids": ["alert_id", "alert_date"]},
-    "ads_price_prediction": {"partition": ["year", "month"], "key": "prediction_id", "ids": ["prediction_id", "predict_date"]},
+    "ods_agri_price_raw": {"partition": ["dt"], "ids": None},
+    "ods_crawler_log": {"partition": ["dt"], "ids": ["log_id"]},
+    "dwd_agri_price_detail": {"partition": ["year", "month"], "ids": ["price_id"]},
+    "dwd_price_change_detail": {"partition": ["year", "month"], "ids": ["change_id"]},
+    "dws_price_daily_summary": {"partition": ["year", "month"], "ids": None},
+    "dws_price_monthly_summary": {"partition": ["year"], "ids": None},
+    "ads_price_trend_analysis": {"partition": ["analysis_date"], "ids": None},
+    "ads_price_alert": {"partition": ["alert_month"], "ids": ["alert_id", "alert_date"]},
+    "ads_price_prediction": {"partition": ["year", "month"], "ids": ["prediction_id", "predict_date"]},
     # Kept by streaming jobs: exact daily statistics, arrived detail rows by
     # micro-batch, and continuously revised alerts.
-    "dws_price_daily_stats": {"partition": ["year", "month"], "key": "product_id", "ids": None},
-    "stream_price_detail": {"partition": ["trade_month", "batch_id"], "key": "price_id", "ids": None},
-    "ads_price_alert_live": {"partition": ["alert_month"], "key": "alert_id", "ids": None},
+    "dws_price_daily_stats": {"partition": ["year", "month"], "ids": None},
+    "stream_price_detail": {"partition": ["trade_month", "batch_id"], "ids": None},
+    "ads_price_alert_live": {"partition": ["alert_month"], "ids": None},
 }
 FORMAT = "orc"
 WRITE_OPTIONS = {"compression": "snappy", "partitionOverwriteMode": "dynamic"}
 
 
+def partition_folder(values: dict) -> str:
+    """The folder that Spark stores a partition of dates or numbers in."""
+    return "/".join(f"{name}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for name, value in values.items())
+
+
 class Warehouse:
     """Partitioned ORC tables stored below ``root`` (a shared folder)."""
 
@@ -47,10 +52,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(self.spark, self.path(table))
 
     def read(self, table: str) -> DataFrame:
         """The stored table, partition columns included; a declared table that was
@@ -60,7 +62,7 @@ class Warehouse:
             if not self.exists(table):
                 return self.spark.createDataFrame([], columns)
             reader = reader.schema(columns)
-        return reader.load(self.path(table)).where(F.col(TABLES[table]["key"]).isNotNull())
+        return reader.load(self.path(table))
 
     def _writer(self, df: DataFrame, table: str, mode: str):
         """A writer for ``table``.  Rows are rebalanced on the partition columns
@@ -76,15 +78,26 @@ class Warehouse:
         """Replace the partitions that ``touched`` names or ``df`` has rows for.
 
         A touched partition without new rows ends up empty; others stay as
-        stored.
+        stored.  As Spark's dynamic overwrite passes over partitions without
+        rows, those that still hold their old files afterwards are overwritten
+        one by one with no rows.
         """
-        if touched is not None:
-            parts = TABLES[table]["partition"]
-            named = touched.select(*parts).distinct()
-            df = df.unionByName(
-                named.select(*[(F.col(c) if c in parts else F.lit(None)).cast(t).alias(c) for c, t in df.dtypes])
-            )
+        old: set[str] = set()
+        if touched is not None and self.exists(table):
+            named = {partition_folder(row.asDict()) for row in touched.select(*TABLES[table]["partition"]).distinct().collect()}
+            old = {file for file in self._files(table) if self._folder(table, file) in named}
         self._writer(df, table, "overwrite").save(self.path(table))
+        if old:
+            nothing = self.spark.createDataFrame([], df.drop(*TABLES[table]["partition"]).schema)
+            for folder in sorted({self._folder(table, file) for file in old & self._files(table)}):
+                nothing.write.mode("overwrite").format(FORMAT).save(f"{self.path(table)}/{folder}")
+
+    def _files(self, table: str) -> set[str]:
+        return set(self.spark.read.format(FORMAT).load(self.path(table), schema="stored string").inputFiles())
+
+    def _folder(self, table: str, file: str) -> str:
+        """The partition folder of a stored file, such as ``year=2025/month=3``."""
+        return "/".join(file.split("/")[-1 - len(TABLES[table]["partition"]) : -1])
 
     def append_new(self, df: DataFrame, table: str) -> DataFrame:
         """Append the rows of ``df`` whose ids are not stored yet; return them.

@@ -81,23 +81,11 @@ def _revise(wh: Warehouse, batch: DataFrame, batch_id: int, now: dt.datetime) ->
     )
     month = _month("alert_date")
     months = keys.select(month.alias("alert_month")).distinct()
-    fresh = fresh.withColumn("alert_month", month)
-    marker_rows = months.select(
-        *[
-            (F.col("alert_month") if c == "alert_month" else F.lit(None).cast(t)).alias(c)
-            for c, t in fresh.dtypes
-        ]
-    )
-    revised = fresh.unionByName(marker_rows)
+    revised = fresh.withColumn("alert_month", month)
     if wh.exists(LIVE):
         current = wh.read(LIVE).join(months, "alert_month", "left_semi")
-        kept = (
-            current.where(F.col("alert_id").isNotNull())
-            .join(keys, ALERT_KEY, "left_anti")
-            .select(*fresh.columns)
-        )
-        revised = kept.unionByName(revised)
-    wh.replace_partitions(revised.checkpoint(eager=True), LIVE)
+        revised = current.join(keys, ALERT_KEY, "left_anti").select(*revised.columns).unionByName(revised)
+    wh.replace_partitions(revised.checkpoint(eager=True), LIVE, months)
 
 
 def start_alert_stream(
@@ -118,4 +106,4 @@ def start_alert_stream(
 
 def current_alerts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Alerts as of the last committed micro-batch."""
-    return wh.read(LIVE).where(F.col("alert_id").isNotNull()).select(*ALERT_COLUMNS)
+    return wh.read(LIVE).select(*ALERT_COLUMNS)

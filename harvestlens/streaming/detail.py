@@ -34,7 +34,7 @@ def start_detail_load(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = build_price_detail(batch, products, regions).persist()
         try:
-            upsert_detail(wh.spark, wh, rows)
+            upsert_detail(wh.spark, wh, rows, dated_ids=True)
         finally:
             rows.unpersist()
 

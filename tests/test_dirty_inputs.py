@@ -27,10 +27,10 @@ def test_numbers_too_large_are_missing(spark):
 
 
 def test_dump_records_with_numbers_too_large(spark):
-    payloads = [{"product_name": "x", "price": p, "location": "r", "date": "2025-03-07"} for p in (13800138000, 2.5)]
+    payloads = [{"product_name": "x", "price": p, "location": "r", "date": "2025-03-07"} for p in (13800138000, 2.34499999999999)]
     rows = [("a_data.json", k, json.dumps(p)) for k, p in enumerate(payloads)]
     flat = dumps.clean_flat_records(spark.createDataFrame(rows, "dump_file string, record_no int, payload string"), NOW)
-    assert flat.count() in (1, 2)
+    assert [row.price for row in flat.collect()] == [Decimal("2.34")]
 
 
 def test_text_around_stray_markup_is_whole():

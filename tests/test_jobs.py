@@ -7,9 +7,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from harvestlens.operators import summaries
 from harvestlens.plans import jobs
 from harvestlens.session import shared_dir
-from harvestlens.sources.warehouse import Warehouse
+from harvestlens.sources.warehouse import Warehouse, register_warehouse
 from tests.conftest import detail_rows
 
 NOW = dt.datetime(2025, 6, 1, 9, 0, 0)
@@ -37,6 +38,23 @@ def test_daily_job_keeps_other_months_and_is_idempotent(spark):
     assert months == {(2025, 1), (2025, 2)}
 
 
+def _plain_orc(spark, wh, table):
+    return sorted(spark.read.orc(wh.path(table)).collect(), key=repr)
+
+
+def test_any_reader_sees_only_real_rows_also_in_an_emptied_month(spark):
+    wh, detail = _wh(spark), _detail(spark)
+    jobs.daily_summary_job(spark, detail, wh, dt.date(2025, 1, 1), dt.date(2025, 2, 28))
+    want = summaries.daily_summary(detail, dt.date(2025, 1, 1), dt.date(2025, 2, 28))
+    stored = _plain_orc(spark, wh, "dws_price_daily_summary")
+    assert [tuple(r)[:10] for r in stored] == sorted((tuple(r) for r in want.collect()), key=repr) and len(stored) > 50
+    january = detail.where("month(trade_date) = 1")
+    jobs.daily_summary_job(spark, january, wh, dt.date(2025, 2, 1), dt.date(2025, 2, 28))
+    assert _plain_orc(spark, wh, "dws_price_daily_summary") == [r for r in stored if r.month == 1]
+    register_warehouse(spark, wh.root, "emptied").collect()
+    assert spark.table("emptied.dws_price_daily_summary").count() == sum(r.month == 1 for r in stored)
+
+
 def test_monthly_job_replaces_only_its_month(spark):
     wh, detail = _wh(spark), _detail(spark)
     jobs.monthly_summary_job(spark, detail, wh, 2025, 1)

@@ -21,6 +21,11 @@ def _wh(spark):
     return Warehouse(spark, f"{shared_dir(spark)}/tests/up-{uuid.uuid4().hex[:8]}")
 
 
+def _dimensions(spark):
+    products = spark.createDataFrame([("P1", "C01", "菜")], "product_id string, category_id string, category_name string")
+    return products, spark.createDataFrame([("R1", "r")], "region_id string, region_name string")
+
+
 def _rows(df):
     return sorted(df.collect(), key=repr)
 
@@ -46,8 +51,7 @@ def test_loading_quotes_in_batches_in_any_order_gives_one_table(spark):
             {"wholesale_price": "5", "crawl_time": "2025-03-09 10:00:00"},
             {"wholesale_price": "6", "market_name": "N", "trade_date": "2025-04-01"}]
     landed, _ = cleaning.clean_quotes(raw(spark, rows), NOW)
-    products = spark.createDataFrame([("P1", "C01", "菜")], "product_id string, category_id string, category_name string")
-    regions = spark.createDataFrame([("R1", "r")], "region_id string, region_name string")
+    products, regions = _dimensions(spark)
     late, early = landed.where("wholesale_price = 5"), landed.where("wholesale_price <> 5")
     tables = []
     for order in ([landed], [landed, landed], [late, early], [early, late]):
@@ -57,3 +61,12 @@ def test_loading_quotes_in_batches_in_any_order_gives_one_table(spark):
         tables.append(_rows(stored))
     assert all(t == tables[0] for t in tables)
     assert sorted(r.wholesale_price for r in tables[0]) == [5, 6]
+
+
+def test_loading_reads_only_the_months_of_the_batch(spark):
+    landed, _ = cleaning.clean_quotes(raw(spark, [{"trade_date": "2025-04-01"}, {"trade_date": "2025-05-01"}]), NOW)
+    wh = _wh(spark)
+    seed_detail(wh, cleaning.build_price_detail(landed, *_dimensions(spark)))
+    april = ingest.stored_months(wh.read("dwd_agri_price_detail"), spark.createDataFrame([(2025, 4)], "year int, month int"))
+    plan = april._jdf.queryExecution().executedPlan().toString()
+    assert "202504" in plan.split("PartitionFilters: ")[1].split("PushedFilters")[0] and april.count() == 1
