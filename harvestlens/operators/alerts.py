@@ -142,7 +142,7 @@ def _with_history(
     return out
 
 
-def _forecast_error(price: Column, forecast: Column) -> Column:
+def forecast_error(price: Column, forecast: Column) -> Column:
     err = half_up(F.abs(price - forecast) * 100 / forecast, PCT)
     return F.when(forecast > 0, err).otherwise(F.lit(0).cast(PCT))
 
@@ -166,7 +166,7 @@ def price_deviation(
         hs > 0, half_up(F.abs(p * hn - hs) * 100 / hs, PCT)
     ).otherwise(F.lit(0).cast(PCT))
     fc = F.col("forecast_price")
-    err = F.when(p.isNull() & (fc > 0), F.lit(None).cast(PCT)).otherwise(_forecast_error(p, fc))
+    err = F.when(p.isNull() & (fc > 0), F.lit(None).cast(PCT)).otherwise(forecast_error(p, fc))
     return d.select(
         "price_id",
         *SERIES,
@@ -227,7 +227,7 @@ def _alerts(
         half_up(upper).alias("normal_range_max"),
         F.when(hs > 0, half_up(F.abs(p * hn - hs) * 100 / hs, PCT)).alias("deviation_rate"),
         fc.cast(PRICE).alias("predicted_price"),
-        _forecast_error(p, fc).alias("prediction_error"),
+        forecast_error(p, fc).alias("prediction_error"),
         F.lit(0).cast(ByteType()).alias("is_handled"),
         F.lit(None).cast(TimestampNTZType()).alias("handle_time"),
         F.lit(None).cast(StringType()).alias("handle_result"),

@@ -290,6 +290,11 @@ def forecast_accuracy_run(spark: SparkSession, root: str) -> DataFrame:
     return forecast_scoring.forecast_accuracy(_forecasts(spark, root), _detail(spark, root))
 
 
+def forecast_known_before_run(spark: SparkSession, root: str) -> DataFrame:
+    """Every quote with the newest forecast made before its trade date."""
+    return forecast_scoring.forecast_known_before(_detail(spark, root), _forecasts(spark, root))
+
+
 def _quotes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "quote_items")
 
