@@ -20,6 +20,7 @@ from harvestlens.operators import (
     conforming,
     dumps,
     forecast_scoring,
+    level_shifts,
     monitoring,
     reports,
     serving,
@@ -295,6 +296,12 @@ def forecast_known_before_run(spark: SparkSession, root: str) -> DataFrame:
     return forecast_scoring.forecast_known_before(_detail(spark, root), _forecasts(spark, root))
 
 
+def price_level_shifts_run(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting changes of every series' price."""
+    ship_package(spark)
+    return level_shifts.price_level_shifts(_detail(spark, root))
+
+
 def _quotes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "quote_items")
 

@@ -13,10 +13,6 @@ A row dated ``D`` can change the alerts of its series on ``D`` (its own) and on
 4. replaces those keys' alerts in the alert table, partitioned by month
    (alerts are sparse, so a month partition stays small and a batch rewrites
    only a few of them).
-
-Every touched month partition also receives one marker row without an alert
-id, so a month whose alerts all disappear is still rewritten; readers drop
-markers.
 """
 
 from __future__ import annotations
