@@ -23,6 +23,7 @@ from harvestlens.operators import (
     level_shifts,
     monitoring,
     reports,
+    selectors,
     serving,
     summaries,
     trends,
@@ -524,6 +525,12 @@ def extract_by_config_run(spark: SparkSession, root: str) -> DataFrame:
     return extraction.extract_by_config(_pages(spark, root), read_table(spark, root, "source_sites"))
 
 
+def propose_record_selectors_run(spark: SparkSession, root: str) -> DataFrame:
+    """Record selectors for sites whose configured one finds nothing."""
+    ship_package(spark)
+    return selectors.propose_record_selectors(_pages(spark, root), read_table(spark, root, "source_sites"))
+
+
 def ingest_price_pages_run(spark: SparkSession, root: str) -> DataFrame:
     """Quotes extracted from every stored page, cleaned and landed; read back."""
     ship_package(spark)

@@ -31,6 +31,9 @@ TABLES = {
     "dws_price_daily_stats": {"partition": ["year", "month"], "ids": None},
     "stream_price_detail": {"partition": ["trade_month", "batch_id"], "ids": None},
     "ads_price_alert_live": {"partition": ["alert_month"], "ids": None},
+    # Quoted dates with their alerts, and spells of alerts.
+    "dws_price_alert_day": {"partition": ["trade_month"], "ids": None},
+    "ads_price_alert_episode": {"partition": ["start_year"], "ids": None},
     # When each source was active, by micro-batch, and the alarms for silent ones.
     "stream_source_activity": {"partition": ["batch_id"], "ids": None},
     "ads_source_silence_alarm": {"partition": ["month"], "ids": ["source", "silent_since"]},
@@ -188,6 +191,10 @@ TABLE_COLUMNS = {
     "predicted_price decimal(10,2), confidence_lower decimal(10,2), "
     "confidence_upper decimal(10,2), confidence_level decimal(3,2), "
     "prediction_time timestamp_ntz, year int, month int",
+    "dws_price_alert_day": "product_id string, region_id string, trade_date date, alerts bigint, "
+    "peak_rate decimal(15,2), severity int, trade_month int",
+    "ads_price_alert_episode": "product_id string, region_id string, start_date date, end_date date, "
+    "alerts bigint, peak_rate decimal(15,2), peak_date date, peak_level string, start_year int",
     "stream_source_activity": "source string, first timestamp_ntz, last timestamp_ntz, batch_id bigint",
     "ads_source_silence_alarm": "source string, silent_since timestamp_ntz, month int",
 }
