@@ -19,6 +19,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 PART_CHARS = 50_000
 PART = re.compile(r".{%d}.*?(?= \S)|.+" % PART_CHARS, re.S)
 
+# White space as the tokenizer's pattern language has it.  It cannot match a run of
+# a million; such runs are single tokens' text as a whole, but for a last character
+# that something follows.
+WHITE_RUN = re.compile(r"[^\S\x1c-\x1f]{%d,}" % PART_CHARS)
+
 
 def read_ranks(path: str) -> bytes:
     """A rank file's content: base64 token and rank on each line."""
@@ -39,7 +44,13 @@ def encode_text(ranks: bytes, text: str | None) -> list[int]:
     encode = encoding(ranks).encode_ordinary
     if not text or len(text) <= PART_CHARS:
         return encode(text or "")
-    return [token for part in PART.findall(text) for token in encode(part)]
+    ids, at = [], 0
+    for run in WHITE_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [token for part in PART.findall(text[at : run.start()]) for token in encode(part)]
+        ids += encoding(ranks)._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + [token for part in PART.findall(text[at:]) for token in encode(part)]
 
 
 def encode_documents(docs: DataFrame, ranks: bytes) -> DataFrame:

@@ -32,7 +32,7 @@ from harvestlens.llm.tables import stored
 TRAINING_ROWS = 12_000
 # A feature counts as toxic from this many toxic documents on, if at least this
 # share of the documents it occurs in (evened out for label frequencies) is toxic.
-MIN_DOCUMENTS, MIN_SHARE = 5, 0.95
+MIN_DOCUMENTS, MIN_SHARE = 4, 0.95
 PREFIXES = (4, 5, 6)
 # Texts are learned from in runs of this many words, and so many runs are stepped
 # through together.
@@ -43,6 +43,12 @@ SPAN = 0.5
 WORD = re.compile(r"\w+")
 
 
+def lowered(text: str) -> str:
+    """``text`` in lower case, character by character where that keeps its length."""
+    low = text.lower()
+    return low if len(low) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def word_features(word: str) -> list[str]:
     """The word and its beginnings, marked with a trailing hyphen."""
     return [word, *(f"{word[:n]}-" for n in PREFIXES if len(word) > n)]
@@ -104,7 +110,7 @@ class TagModel:
 
         The score adds up the odds of the words' being toxic, on a log scale.
         """
-        words = WORD.findall(text.lower())
+        words = WORD.findall(lowered(text))
         marked = [(k, e) for k, e in enumerate(map(self.evidence, words)) if e]
         if not marked:
             return 0.0, []
@@ -113,8 +119,7 @@ class TagModel:
         toxic = {k: float(p) for (k, _), p in zip(marked, chances) if p >= SPAN}
         if not toxic:
             return score, []
-        # Lower case can change a text's length, so offsets count in the text itself.
-        found = enumerate(WORD.finditer(text))
+        found = enumerate(WORD.finditer(lowered(text)))
         return score, [{"begin": m.start(), "end": m.end(), "chance": toxic[k]} for k, m in found if k in toxic]
 
     def probability(self, score: float) -> float:
@@ -125,7 +130,7 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         counts: Counter = Counter()
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
-            counts.update((name, label) for name in {f for w in set(WORD.findall(text.lower())) for f in word_features(w)})
+            counts.update((name, label) for name in {f for w in set(WORD.findall(lowered(text))) for f in word_features(w)})
         rows = list(counts.items())
         yield pa.RecordBatch.from_arrays(
             [pa.array([f for (f, _), _ in rows], pa.string()), pa.array([y for (_, y), _ in rows], pa.int32()), pa.array([n for _, n in rows], pa.int64())],
@@ -141,7 +146,7 @@ def toxic_features(texts: DataFrame) -> list[str]:
     found = counts.groupBy("feature").agg(of(1).alias("toxic"), of(0).alias("clean")).where(F.col("toxic") >= MIN_DOCUMENTS)
     rate = F.col("toxic") / max(sizes.get(1, 0), 1)
     telling = found.where(rate >= MIN_SHARE * (rate + F.col("clean") / max(sizes.get(0, 0), 1)))
-    return [row.feature for row in telling.orderBy(F.desc("toxic"), "feature").limit(5000).collect()]
+    return [row.feature for row in telling.orderBy(F.desc("toxic"), "feature").collect()]
 
 
 # A run of words: whether its text is toxic, its length, and the place and number
@@ -151,7 +156,7 @@ Run = tuple[int, int, list[int], list[int]]
 
 def segments(text: str, label: int, known: dict[str, int]) -> Iterator[Run]:
     """The whole text as runs of words, with the features numbered in ``known``."""
-    words = WORD.findall(text.lower())
+    words = WORD.findall(lowered(text))
     for start in range(0, len(words), SEGMENT):
         own = words[start : start + SEGMENT]
         found = [(k, known[name]) for k, word in enumerate(own) for name in word_features(word) if name in known]

@@ -104,3 +104,10 @@ def test_marginals_match_all_taggings():
         total += score
         toxic += score * np.array(tags)
     assert np.allclose(model.marginals(places, evidence, length), (toxic / total)[places])
+
+
+def test_toxic_words_keep_their_places_where_lower_case_is_longer():
+    model = toxicity.TagModel({"dimwit": 9.0}, np.array([[0.0, -4.0], [0.0, -3.0]]))
+    for text in ("İstanbul dimwit here", "İİ İ dimwit", "DIMWIT"):
+        _, spans = model.tag(text)
+        assert [text[s["begin"] : s["end"]].lower() for s in spans] == ["dimwit"]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from harvestlens.llm import nearest, warc
+from harvestlens.llm.labelled import drawn_by
 from harvestlens.llm.main_text import best_region, extract_main_text, learn_weights, main_text
 from harvestlens.llm.sharding import contiguous_shards
 
@@ -130,6 +131,52 @@ def test_articles_go_on_around_what_is_left_out(corpus):
         assert main_text(PAGE % f"<{element}>{page}</{element}>", weights) == expected
 
 
+ARTICLE_TEXT = "<h1>A headline of the page</h1><p>" + "plain words " * 30 + "</p>"
+ARTICLE_LINES = "A headline of the page\n" + ("plain words " * 30).strip()
+COMMENT = "<article><p>" + "I liked this a lot " * 10 + "</p></article>"
+
+
+@pytest.fixture(scope="module")
+def learned(corpus):
+    """Weights from made-up pages whose article is marked, among menus, adverts and a box of a name of its own."""
+    page = PAGE % f'<div class="zone"><ul><li>box</ul></div><article>{ARTICLE_TEXT}<p class="intro">x</p><div class="ad">buy</div></article>'
+    return learn_weights(corpus.createDataFrame([(i, "u", page) for i in range(200)], "page_id long, url string, html string"))
+
+
+@pytest.mark.parametrize(
+    ("html", "extra"),
+    [
+        (f"<html><body><form action='/'><nav>Menu</nav><div>{ARTICLE_TEXT}</div><input></form></body></html>", ""),
+        (f"<!DOCTYPE html><title>T</title><div>{ARTICLE_TEXT}</div>", ""),
+        (f"<html><head><title>T</title><div>{ARTICLE_TEXT}</div>", ""),
+        (f'<article>{ARTICLE_TEXT}<p class="share-price">It rose</p></article>', "\nIt rose"),
+        (f'<article>{ARTICLE_TEXT}<section id="related-work"><p>Others</p></section></article>', "\nOthers"),
+        (f"<article>{ARTICLE_TEXT}<aside>Advert<p>The end of it</p></article>", "\nThe end of it"),
+        (f'<article>{ARTICLE_TEXT}</article><section class="comments">{COMMENT * 3}</section>', ""),
+        (f"<aside>{COMMENT * 2}</aside><article>{ARTICLE_TEXT}</article><aside>{COMMENT * 2}</aside>", ""),
+        (f'<div>{ARTICLE_TEXT}</div><section class="replies"><p>{"so true " * 50}</p></section>', ""),
+        (f'<div>{ARTICLE_TEXT}</div><div class="zone"><p>{"learned to leave out " * 50}</p></div>', ""),
+    ],
+)
+def test_page_layouts(learned, html, extra):
+    assert main_text(html, learned) == ARTICLE_LINES + extra
+
+
+def test_best_region_equals_all_regions_tried():
+    rng = np.random.default_rng(6)
+    for _ in range(200):
+        scores = rng.integers(-5, 5, rng.integers(0, 12)).tolist()
+        sums = {(a, b): sum(scores[a:b]) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)}
+        start, end = best_region(scores)
+        assert sum(scores[start:end]) == max([0, *sums.values()])
+
+
+def test_samples_of_huge_tables_keep_their_size(corpus):
+    # A sample of 4000 of ten billion rows, seen on a part of them.
+    assert 5 < corpus.range(50_000_000).where(drawn_by("id", 4000 / 10**10)).count() < 45
+    assert corpus.range(100).where(drawn_by("id", 3.0)).count() == 100
+
+
 def test_pages_without_text(corpus):
     odd = [None, "", "<", "<![foo bar]><p>kept text", "<nav>only a menu</nav>", "just words", "<p>" * 3000 + "deep"]
     pages = corpus.createDataFrame([(i, None, h) for i, h in enumerate(odd)], "page_id long, url string, html string")

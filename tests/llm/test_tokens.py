@@ -103,3 +103,16 @@ def test_byte_bpe_round_trip(docs_of, monkeypatch):
         text = texts[row.doc_id] or ""
         assert row.ids == whole(text)
         assert bytes(row.decoded) == text.encode()
+
+
+@pytest.mark.parametrize("before", ["", "a\x1c", "word "])
+@pytest.mark.parametrize("after", ["", "b", " \x1cb", "\n"])
+def test_byte_bpe_of_long_white_space(before, after, monkeypatch):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    whole = byte_bpe.encoding(ranks)
+    for run in (" " * 60_001, "\n" * 60_001, " \t\n　" * 15_001):
+        text = before + run + after + " end"
+        assert byte_bpe.encode_text(ranks, text) == whole.encode_ordinary(text)
+    # The library itself fails on runs as long as this.
+    text = before + " \n" * 1_000_000 + after
+    assert whole.decode(byte_bpe.encode_text(ranks, text)) == text
