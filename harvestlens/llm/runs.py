@@ -140,6 +140,9 @@ def resampling_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def whitening_run(spark: SparkSession, root: str) -> DataFrame:
-    """All vectors on their eight directions of greatest spread, each with variance 1."""
+    """All vectors on their eight directions of greatest spread, each with variance 1.
+
+    A ``deviation`` beyond 63 bits is null here.
+    """
     vectors = read_table(ready(spark), root, "embeddings")
-    return whitening.whiten(vectors, components=8).withColumn("deviation", F.col("deviation").cast("long"))
+    return whitening.whiten(vectors, components=8).withColumn("deviation", F.col("deviation").try_cast("long"))
