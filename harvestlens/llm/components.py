@@ -8,16 +8,21 @@ from pyspark.sql import functions as F
 from harvestlens.llm.tables import stored
 
 
-def _with_least_neighbour(links: DataFrame) -> DataFrame:
+def _least_neighbours(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("other").alias("least"))
+
+
+def _with_least_neighbour(links: DataFrame, least: DataFrame) -> DataFrame:
     """``links(node, other)`` with the least of the node and its neighbours as ``least``."""
-    least = links.groupBy("node").agg(F.min("other").alias("least"))
     return links.join(least, "node").withColumn("least", F.least("node", "least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's least neighbour."""
     both = edges.union(edges.select("other", "node"))
-    found = _with_least_neighbour(both).where("other > node")
+    # A node may have a large share of all links.  Spark splits such a key in a join
+    # of plain tables only, so the least neighbours are stored first.
+    found = _with_least_neighbour(both, stored(_least_neighbours(both), "least")).where("other > node")
     return found.select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
 
 
@@ -26,7 +31,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
     ``edges`` hold each link once, with ``node > other``.
     """
-    found = _with_least_neighbour(edges)
+    found = _with_least_neighbour(edges, _least_neighbours(edges))
     moved = found.select(F.col("other").alias("node"), F.col("least").alias("other"))
     own = found.select("node", F.col("least").alias("other"))
     return moved.union(own).where("node != other").distinct()

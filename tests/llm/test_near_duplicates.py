@@ -89,6 +89,32 @@ def test_drifting_copies_are_followed_across_blocks(docs_of, monkeypatch):
     assert {r.doc_id: r.component_id for r in rows} == expected
 
 
+def test_large_families_are_sent_about_once(docs_of, monkeypatch):
+    """Different near copies are joined across blocks without meeting in every pair of them."""
+    from harvestlens.llm import near_duplicates
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 32)
+    across = []
+    monkeypatch.setattr(near_duplicates, "_across_blocks", lambda apart: across.append(apart))
+    rng = random.Random(9)
+    words = [f"w{k}" for k in range(200)]
+    rows = near_duplicate_groups(docs_of([_edited(words, rng, 2) for _ in range(400)])).collect()
+    assert {r.component_id for r in rows} == {0}
+    assert not across
+
+
+def test_a_repeated_row_fills_no_block(corpus, monkeypatch):
+    from harvestlens.llm import near_duplicates
+
+    sizes = []
+    compare = near_duplicates._in_blocks
+    monkeypatch.setattr(near_duplicates, "_in_blocks", lambda texts: sizes.append(texts.count()) or compare(texts))
+    text = " ".join(f"w{k}" for k in range(80))
+    docs = corpus.createDataFrame([(1, text)] * 50 + [(2, text + " end")], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicate_groups(docs).collect()} == {1}
+    assert sizes == [2]
+
+
 def test_less_similar_documents_are_found(docs_of):
     texts = [" ".join(f"{pair}-{k}" for k in range(start, start + 75)) for pair in range(100) for start in (0, 25)]
     rows = near_duplicate_groups(docs_of(texts), width=1, similarity=50).collect()
@@ -122,6 +148,7 @@ def test_dropping_keeps_one_of_each_group_and_all_columns(docs_of, corpus):
     text = " ".join(f"w{k}" for k in range(80))
     docs = docs_of([text, text + " end", "another text entirely", None])
     again = corpus.createDataFrame([(2, "another text entirely", "x", 1, 2), (None, text, "x", 1, 2), (None, text, "x", 1, 2)], docs.schema)
+    docs, again = (t.withColumnsRenamed({"label": "text_hash", "length": "lone", "shard": "row"}) for t in (docs, again))
     left = drop_near_duplicates(docs.union(again))
     assert left.columns == docs.columns
     assert sorted((r.doc_id for r in left.collect()), key=str) == [0, 2, 3, None, None]
