@@ -12,13 +12,13 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harvestlens.functions.html import Element, Selector, parse_html
 from harvestlens.functions.text import url_host
-from harvestlens.operators.extraction import on_all_cores
+from harvestlens.operators.extraction import on_all_cores, page_by_page
 from harvestlens.operators.monitoring import successful_pages
 
 CLASS_NAME = re.compile(r"[A-Za-z0-9_-]+")
@@ -50,18 +50,20 @@ def page_classes(doc: Element) -> dict[str, tuple[int, int, float]]:
     }
 
 
-def _read_pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = {"string": pa.string(), "long": pa.int64(), "double": pa.float64()}
+    schema = pa.schema([(name, types[kind]) for name, kind in (f.split() for f in FOUND.split(", "))])
     for batch in batches:
         totals: dict[tuple[str, str], list[float]] = defaultdict(lambda: [0, 0, 0.0, 0, 0])
-        for page in batch.itertuples(index=False):
-            doc = parse_html(page.html)
-            site = totals[page.site_name, ""]
+        for page in page_by_page(batch):
+            doc = parse_html(page["html"])
+            site = totals[page["site_name"], ""]
             site[3] += 1
-            site[4] += len(Selector.parse(page.record_selector).select(doc))
+            site[4] += len(Selector.parse(page["record_selector"]).select(doc))
             for name, values in page_classes(doc).items():
-                own = totals[page.site_name, name]
+                own = totals[page["site_name"], name]
                 own[:3] = [a + b for a, b in zip(own, values)]
-        yield pd.DataFrame([(*key, *values) for key, values in totals.items()], columns=[f.split()[0] for f in FOUND.split(", ")])
+        yield pa.RecordBatch.from_pylist([dict(zip(schema.names, (*key, *values))) for key, values in totals.items()], schema)
 
 
 def record_selectors(pages: DataFrame, sites: DataFrame) -> DataFrame:
@@ -74,7 +76,7 @@ def record_selectors(pages: DataFrame, sites: DataFrame) -> DataFrame:
     # The site table is of fixed size.
     enabled = F.broadcast(sites.where("enabled").select(F.lower("host").alias("host"), "site_name", "record_selector"))
     work = successful_pages(pages).withColumn("host", url_host(F.col("url"))).join(enabled, "host").select("site_name", "record_selector", "html")
-    found = on_all_cores(work).mapInPandas(_read_pages, FOUND)
+    found = on_all_cores(work).mapInArrow(_read_pages, FOUND)
     classes = found.groupBy("site_name", "name").agg(*(F.sum(c).alias(c) for c in ("parts", "elements", "depth", "pages", "matched")))
     best = F.max(F.when(F.col("parts") > 0, F.struct("parts", (-F.col("depth")).alias("height"), "name", "elements")))
     proposed = classes.groupBy("site_name").agg(F.sum("pages").alias("pages"), F.sum("matched").alias("matched"), best.alias("best"))

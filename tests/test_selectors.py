@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from harvestlens.functions.html import parse_html
+from harvestlens.operators import selectors
+from harvestlens.operators.extraction import page_by_page
 from harvestlens.operators.selectors import page_classes, propose_record_selectors, record_selectors
 from harvestlens.sources.tables import read_table
 
@@ -41,3 +45,12 @@ def test_wrappers_fields_and_adverts_are_not_records(spark):
         spark.createDataFrame(sites, "site_name string, host string, enabled boolean, record_selector string"),
     )
     assert sorted(map(tuple, found.collect())) == [("a", 2, ".offer", 16), ("b", 1, None, 0)]
+
+
+def test_pages_of_a_batch_are_read_a_few_at_a_time(monkeypatch):
+    page = {"site_name": "a", "record_selector": ".r", "html": '<p class="r"><b class="n">x</b></p>' * 2}
+    alive = []
+    monkeypatch.setattr(selectors, "page_by_page", lambda batch: (alive.append(1) or row for row in page_by_page(batch)))
+    (found,) = selectors._read_pages(iter([pa.RecordBatch.from_pylist([page] * 50)]))
+    rows = {row["name"]: row for row in found.to_pylist()}
+    assert len(alive) == 50 and (rows[""]["pages"], rows[""]["matched"], rows["r"]["elements"]) == (50, 100, 100)
