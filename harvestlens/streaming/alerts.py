@@ -61,22 +61,26 @@ def _revise(wh: Warehouse, batch: DataFrame, batch_id: int, now: dt.datetime) ->
     trade_month = _month("trade_date").alias("trade_month")
     wh.replace_partitions(batch.select("*", trade_month, F.lit(batch_id).alias("batch_id")), DETAIL)
     keys = affected_keys(batch)
-    span = keys.agg(F.min("alert_date").alias("lo"), F.max("alert_date").alias("hi")).first()
+    # The dates alone are few, however many series the batch has.
+    dates = batch.select("trade_date").distinct().select(
+        F.explode(F.sequence("trade_date", F.date_add("trade_date", HISTORY_DAYS))).alias("alert_date")
+    )
+    span = dates.agg(F.min("alert_date").alias("lo"), F.max("alert_date").alias("hi")).first()
     if span is None or span["lo"] is None:
         return
-    reach = keys.select(_month("alert_date").alias("m")).union(
-        keys.select(_month(F.date_sub("alert_date", HISTORY_DAYS)))
+    reach = dates.select(_month("alert_date").alias("m")).union(
+        dates.select(_month(F.date_sub("alert_date", HISTORY_DAYS)))
     )
     # Months are few; as literals they prune the stored partitions.
     months_read = [row.m for row in reach.distinct().collect()]
     stored = wh.read(DETAIL).where(F.col("trade_month").isin(months_read)).drop("trade_month", "batch_id")
-    series = keys.select(*SERIES).distinct()
+    series = batch.select(*SERIES).distinct()
     history = stored.join(series, SERIES, "left_semi")
     fresh = detect_alerts(history, span["lo"], span["hi"], now=now).join(
         keys, ALERT_KEY, "left_semi"
     )
     month = _month("alert_date")
-    months = keys.select(month.alias("alert_month")).distinct()
+    months = dates.select(month.alias("alert_month")).distinct()
     revised = fresh.withColumn("alert_month", month)
     if wh.exists(LIVE):
         current = wh.read(LIVE).join(months, "alert_month", "left_semi")
