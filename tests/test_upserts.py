@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.sql import functions as F
+
 from harvestlens.operators import cleaning
 from harvestlens.operators.detail import latest_per_price_id, merge_detail_batch, split_at
 from harvestlens.plans import ingest
@@ -63,6 +65,20 @@ def test_loading_quotes_in_batches_in_any_order_gives_one_table(spark):
     assert sorted(r.wholesale_price for r in tables[0]) == [5, 6]
 
 
+def test_loading_builds_the_detail_rows_once(spark):
+    landed, _ = cleaning.clean_quotes(raw(spark, [{"spec": str(i)} for i in range(10)]), NOW)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(spec):
+        read.add(1)
+        return spec
+
+    watched = landed.withColumn("spec", F.udf(counted, "string")("spec"))
+    assert ingest.load_price_detail(spark, watched, _wh(spark), *_dimensions(spark), "v1").count() == 10
+    # Once for the raw envelope and once for the detail rows.
+    assert read.value == 20
+
+
 def test_loading_reads_only_the_months_of_the_batch(spark):
     landed, _ = cleaning.clean_quotes(raw(spark, [{"trade_date": "2025-04-01"}, {"trade_date": "2025-05-01"}]), NOW)
     wh = _wh(spark)
